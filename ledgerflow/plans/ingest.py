@@ -289,3 +289,13 @@ def append_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded.select(*STAGING_COLUMNS).write.mode("append").parquet(target)
     return spark.read.parquet(target)
 
+
+
+# DuckDB statement over the landed tables stating what failed_downloads returns.
+FAILED_DOWNLOADS_SQL = """
+SELECT r.response_id, r.url, r.status, r.fetched_at,
+       EXISTS (SELECT 1 FROM download_responses o
+               WHERE o.url = r.url AND o.status = 200 AND o.fetched_at > r.fetched_at) AS retried_ok
+FROM download_responses r
+WHERE r.status IS DISTINCT FROM 200
+"""

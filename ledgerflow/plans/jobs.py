@@ -325,3 +325,86 @@ def line_revision_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each budget line's amounts across successive reports of its period."""
     return snapshots.line_revisions(_staging(spark, data_dir))
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables (registered as views under their
+# names) that state what some jobs above return; tests compare the two.
+
+_ENTITY_MATCH = (
+    "lower(strip_accents(nfc_normalize(descripcionEntidad))) = "
+    "'007-ministerio de instruccion publica y ciencias'"
+)
+_CURATED_LIST = ", ".join(CURATED_COLUMNS)
+
+ENTITY_ROWS_SQL = f"SELECT * FROM budget_lines WHERE {_ENTITY_MATCH}"
+
+ENTITY_ROWS_EXACT_SQL = (
+    "SELECT * FROM budget_lines WHERE descripcionEntidad = '007-MINISTERIO DE INSTRUCCIÓN PÚBLICA Y CIENCIAS'"
+)
+
+LATEST_CUTOFF_PER_PERIOD_SQL = f"""
+SELECT anio, mes, max(fechaCorte) AS fechaCorte
+FROM budget_lines WHERE {_ENTITY_MATCH}
+GROUP BY anio, mes
+"""
+
+LATEST_SNAPSHOT_ROWS_SQL = f"""
+WITH e AS (SELECT * FROM budget_lines WHERE {_ENTITY_MATCH}),
+m AS (SELECT anio, mes, max(fechaCorte) AS f FROM e
+      WHERE anio IS NOT NULL AND mes IS NOT NULL AND fechaCorte IS NOT NULL GROUP BY anio, mes)
+SELECT e.* FROM e JOIN m ON e.anio = m.anio AND e.mes = m.mes AND e.fechaCorte = m.f
+"""
+
+STALE_SNAPSHOT_ROWS_SQL = f"""
+WITH e AS (SELECT * FROM budget_lines WHERE {_ENTITY_MATCH}),
+m AS (SELECT anio, mes, max(fechaCorte) AS f FROM e
+      WHERE anio IS NOT NULL AND mes IS NOT NULL AND fechaCorte IS NOT NULL GROUP BY anio, mes)
+SELECT e.* FROM e ANTI JOIN m ON e.anio = m.anio AND e.mes = m.mes AND e.fechaCorte = m.f
+"""
+
+_CONSOLIDATED_SQL = f"""
+WITH e AS (SELECT * FROM budget_lines WHERE anio BETWEEN 2019 AND 2024 AND {_ENTITY_MATCH}),
+m AS (SELECT anio, mes, max(fechaCorte) AS f FROM e
+      WHERE mes IS NOT NULL AND fechaCorte IS NOT NULL GROUP BY anio, mes),
+u AS (SELECT {_CURATED_LIST} FROM e SEMI JOIN m ON e.anio = m.anio AND e.mes = m.mes AND e.fechaCorte = m.f)
+"""
+
+UNION_YEARS_ALL_ROWS_SQL = _CONSOLIDATED_SQL + "SELECT * FROM u"
+
+DISTINCT_CURATED_ROWS_SQL = _CONSOLIDATED_SQL + "SELECT DISTINCT * FROM u"
+
+DUPLICATE_LINE_GROUPS_SQL = (
+    _CONSOLIDATED_SQL
+    + f"SELECT {_CURATED_LIST}, count(*) AS dup_count FROM u GROUP BY ALL HAVING count(*) > 1"
+)
+
+REDUNDANT_DUPLICATE_COUNT_SQL = (
+    _CONSOLIDATED_SQL
+    + f""", g AS (SELECT anio, count(*) AS c FROM u GROUP BY {_CURATED_LIST} HAVING count(*) > 1)
+SELECT y.anio, CAST(sum(g.c - 1) AS BIGINT) AS redundant_duplicates
+FROM (SELECT CAST(range AS INTEGER) AS anio FROM range(2019, 2025)) y LEFT JOIN g ON g.anio = y.anio
+GROUP BY y.anio"""
+)
+
+CUTOFF_CONSISTENCY_AUDIT_SQL = """
+SELECT anio, mes, mesCorte, anioCorte, fechaCorte, descripcionEntidad FROM budget_lines
+WHERE mesCorte IS DISTINCT FROM CAST(month(fechaCorte) AS INTEGER)
+   OR anioCorte IS DISTINCT FROM CAST(year(fechaCorte) AS INTEGER)
+"""
+
+ENTITY_CODE_LABEL_MISMATCH_SQL = f"""
+SELECT anio, mes, fechaCorte, codigoEntidad, descripcionEntidad FROM budget_lines
+WHERE (coalesce(codigoEntidad = 7, false) AND NOT coalesce({_ENTITY_MATCH}, false))
+   OR (coalesce({_ENTITY_MATCH}, false) AND NOT coalesce(codigoEntidad = 7, false))
+"""
+
+PERIOD_SNAPSHOT_SUMMARY_SQL = """
+WITH p AS (SELECT * FROM budget_lines WHERE anio IS NOT NULL AND mes IS NOT NULL),
+s AS (SELECT anio, mes, count(*) AS n_rows, count(*) FILTER (WHERE fechaCorte IS NULL) AS null_cutoff_rows,
+             count(DISTINCT fechaCorte) AS n_cutoffs, min(fechaCorte) AS first_cutoff, max(fechaCorte) AS last_cutoff
+      FROM p GROUP BY anio, mes)
+SELECT s.anio, s.mes, s.n_rows, s.null_cutoff_rows, s.n_cutoffs, s.first_cutoff, s.last_cutoff,
+       (SELECT count(*) FROM p WHERE p.anio = s.anio AND p.mes = s.mes AND p.fechaCorte = s.last_cutoff) AS rows_at_last
+FROM s
+"""
