@@ -42,7 +42,7 @@ def label_equals(c, label: str, collation: str | None = LABEL_COLLATION) -> Colu
     """
     col = as_col(c)
     if collation is None:
-        return col == F.lit(label)
+        return F.coalesce(col == F.lit(label), F.lit(False))
     test = F.collate(col, collation) == F.lit(label)
     prefix = _stable_prefix(label)
     if prefix:
