@@ -41,13 +41,15 @@ def label_equals(c, label: str, collation: str | None = LABEL_COLLATION) -> Colu
     collated comparison.
     """
     col = as_col(c)
+    # Plain conjuncts (never NULL: FALSE AND NULL is FALSE) so a filter
+    # splits them and pushes the non-NULL, equality and prefix tests down.
     if collation is None:
-        return F.coalesce(col == F.lit(label), F.lit(False))
-    test = F.collate(col, collation) == F.lit(label)
+        return col.isNotNull() & (col == F.lit(label))
+    test = col.isNotNull()
     prefix = _stable_prefix(label)
     if prefix:
-        test = col.startswith(prefix) & test
-    return F.coalesce(test, F.lit(False))
+        test = test & col.startswith(prefix)
+    return test & (F.collate(col, collation) == F.lit(label))
 
 
 # Leading and trailing white space, non-breaking spaces included (Java's
