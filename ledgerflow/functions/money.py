@@ -13,7 +13,7 @@ def safe_divide(amount, rate, dtype: str = "double") -> Column:
 
     ``try_divide`` keeps a zero rate from raising under ANSI mode. The
     quotient is cast to ``dtype`` at the end (``"float"`` narrows to the
-    4-byte width of the original table).
+    4-byte width of a FLOAT column).
     """
     quotient = F.try_divide(as_col(amount).cast("double"), as_col(rate).cast("double"))
     return quotient if dtype == "double" else quotient.cast(dtype)

@@ -101,7 +101,7 @@ def curate_ledger_literal(
     years: Sequence[int] = CURATED_YEARS,
     maxima_year_for: dict[int, int] | None = None,
 ) -> DataFrame:
-    """The consolidation as the original SQL script runs it.
+    """The literal consolidation: yearly tables pruned against monthly maxima.
 
     Each year is pruned against the monthly maxima (keyed on ``mes`` alone)
     of the year ``maxima_year_for`` names, by default 2023 for 2019 and the

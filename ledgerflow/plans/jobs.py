@@ -172,7 +172,8 @@ def curate_all_entities_usd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_ledger_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consolidation exactly as the original script prunes and stacks it."""
+    """The literal consolidation: 2019 pruned against 2023's monthly maxima, other years
+    against their own, stacked with repeats kept, then converted."""
     rates = monthly_rates(spark, data_dir)
     return curation.curate_ledger_literal(_staging(spark, data_dir), rates).select(*USD_LEDGER_COLUMNS)
 
@@ -327,7 +328,7 @@ def line_revision_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # DuckDB statements over the landed tables (registered as views under their
 # names) that state what some jobs above return; tests compare the two.
 

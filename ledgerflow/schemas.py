@@ -105,8 +105,8 @@ DROPPED_COLUMNS = tuple(
 ) + ("mesCorte", "anioCorte")
 CURATED_COLUMNS = tuple(c for c in STAGING_COLUMNS if c not in DROPPED_COLUMNS)
 
-# The duplicate audit key of the original SQL: the curated columns without
-# subgrupoObjetoGasto.
+# The 30-column duplicate audit key: the curated columns without
+# subgrupoObjetoGasto, so rows differing only there count as copies.
 AUDIT_KEY_COLUMNS = tuple(c for c in CURATED_COLUMNS if c != "subgrupoObjetoGasto")
 
 # Guaraní amount -> US dollar column. The names are irregular, so they are

@@ -1,4 +1,4 @@
-"""Jobs compared with reference SQL run by DuckDB over the same tables."""
+"""Jobs compared with SQL statements run by DuckDB over the same tables."""
 
 import duckdb
 import pytest
@@ -37,7 +37,7 @@ def _duck(folder):
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
-def test_job_matches_reference_sql(spark, request, scale, job, sql):
+def test_job_matches_sql_statement(spark, request, scale, job, sql):
     folder = request.getfixturevalue(scale)
     got = sorted((tuple(r) for r in job(spark, folder).collect()), key=_key)
     want = sorted(_duck(folder).execute(sql).fetchall(), key=_key)
