@@ -75,8 +75,14 @@ class Expansion:
 def expand(responses: DataFrame) -> Expansion:
     """Expand the status-200 responses once and checkpoint the result."""
     ok = fetched_ok(responses)
-    checkpoint_root(responses.sparkSession)
-    # Few responses per Arrow batch: an archive can be large.
+    spark = responses.sparkSession
+    checkpoint_root(spark)
+    slots = spark.sparkContext.defaultParallelism
+    if ok.rdd.getNumPartitions() < slots:
+        # A small landing table arrives as one split; spread its archives so
+        # every slot expands some. Large tables already have enough splits and
+        # are not shuffled.
+        ok = ok.repartition(slots, "response_id")
     rows = expand_archives(ok).checkpoint(eager=True)
     return Expansion(ok.drop("content"), rows)
 
