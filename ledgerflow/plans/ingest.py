@@ -83,7 +83,15 @@ def expand(responses: DataFrame) -> Expansion:
         # every slot expands some. Large tables already have enough splits and
         # are not shuffled.
         ok = ok.repartition(slots, "response_id")
-    rows = expand_archives(ok).checkpoint(eager=True)
+    # One archive per Arrow batch, so a batch never holds many large bodies;
+    # the setting only needs to hold while the expansion runs.
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "1")
+    try:
+        rows = expand_archives(ok).checkpoint(eager=True)
+    finally:
+        spark.conf.set(key, previous)
     return Expansion(ok.drop("content"), rows)
 
 

@@ -30,6 +30,7 @@ from ledgerflow.schemas import (
     STAGING_COLUMNS,
     USD_LEDGER_COLUMNS,
 )
+from ledgerflow.session import checkpoint_root
 from ledgerflow.sources.tables import load_table
 
 
@@ -45,12 +46,17 @@ def _entity(spark, data_dir, collation="UNICODE_CI_AI") -> DataFrame:
 
 
 def monthly_rates(spark: SparkSession, data_dir: str, years=RATE_YEARS) -> DataFrame:
-    """One dollar buy rate per month of ``years`` from the saved quote pages."""
+    """One dollar buy rate per month of ``years`` from the saved quote pages.
+
+    The table has exactly 12 rows a year, so it is materialized once in the
+    checkpoint folder: jobs that use it twice do not parse the pages twice.
+    """
+    checkpoint_root(spark)
     return rate_plans.build_monthly_rates(
         load_table(spark, data_dir, "calendar_pages"),
         load_table(spark, data_dir, "quote_pages"),
         years,
-    )
+    ).checkpoint(eager=True)
 
 
 def calendar_available_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,9 +143,9 @@ def expand_archives(responses: DataFrame) -> DataFrame:
       the header (``header_text`` keeps the raw first line), data lines
       count from 1. ``fields`` holds the raw field text.
 
-    Archives are independent, so the work is a narrow map; run it on a
-    frame with few responses per Arrow batch so large archives do not pile
-    up in one batch.
+    Archives are independent, so the work is a narrow map. Run it with few
+    responses per Arrow batch (``spark.sql.execution.arrow.maxRecordsPerBatch``)
+    so large archives do not pile up in one batch.
     """
     return responses.select("response_id", "content").mapInPandas(_expand, EXPANDED_SCHEMA)
 
