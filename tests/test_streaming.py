@@ -25,3 +25,20 @@ def test_streaming_duplicate_audit(spark, data_root):
             .join(staging.distinct().groupBy("anio").count().withColumnRenamed("count", "d"), "anio").collect()}
     got = {r.anio: (r.n_rows, r.n_distinct) for r in stream_jobs.streaming_duplicate_audit(spark, folder).collect()}
     assert got == want
+
+
+def test_ingest_restart_adds_nothing(spark, data_root, tmp_path):
+    from ledgerflow.plans.ingest import load_by_name
+    from ledgerflow.sources.tables import load_table, stream_table
+
+    folder = f"{data_root}/sf0.01"
+    out = str(tmp_path / "ingest")
+    stream_jobs.ingest_stream(spark, stream_table(spark, folder, "download_responses", 1), out)
+    first = _rows(spark.read.parquet(f"{out}/staging").drop("batch_id"))
+    stream_jobs.ingest_stream(spark, stream_table(spark, folder, "download_responses", 1), out)
+    second = _rows(spark.read.parquet(f"{out}/staging").drop("batch_id"))
+    assert first == second
+    batch = load_by_name(load_table(spark, folder, "download_responses")).rows
+    assert first == _rows(batch.select(*spark.read.parquet(f"{out}/staging").drop("batch_id").columns))
+    rejects = spark.read.parquet(f"{out}/rejects").select("response_id").collect()
+    assert len(rejects) == len({r.response_id for r in rejects})
