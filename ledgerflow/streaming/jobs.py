@@ -108,23 +108,33 @@ def streaming_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def current_periods(state: DataFrame) -> DataFrame:
+    """The current rows of a period-versioned state: for each period, the rows
+    of the newest batch that rewrote it."""
+    newest = state.groupBy("anio", "mes").agg(F.max("batch_id").alias("batch_id"))
+    return state.join(newest, ["anio", "mes", "batch_id"], "left_semi")
+
+
 def latest_snapshot_stream(spark: SparkSession, rows: DataFrame, out: str) -> None:
     """Maintain the ministry's latest-report rows as staging rows arrive.
 
-    Version ``v`` of the state is ``latest_snapshot(state[v-1] ∪ batch[v])``:
-    a newer cut-off replaces its period's rows, an older one changes
-    nothing, ties add rows. Each version is written whole under its batch
-    id, so a replayed batch rebuilds the same version from the previous one.
+    Batch ``v`` rewrites only the periods it touches: their new rows are
+    ``latest_snapshot(current rows of those periods ∪ batch rows)``, written
+    under ``batch_id=v``. A newer cut-off replaces its period's rows, an older
+    one changes nothing, ties add rows; other periods are left as they are.
+    A replayed batch reads only versions older than itself, so it rewrites
+    the same rows.
     """
     _init(spark, f"{out}/state", STAGING_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = _read(spark, f"{out}/state", STAGING_SCHEMA).where(F.col("batch_id") < batch_id)
-        last = state.agg(F.max("batch_id")).first()[0]
-        previous = state.where(F.col("batch_id") == F.lit(last)).select(*STAGING_COLUMNS) if last is not None else None
-        entity = filter_entity(batch.select(*STAGING_COLUMNS))
-        combined = entity if previous is None else previous.unionByName(entity)
-        _write_batch(latest_snapshot(combined), f"{out}/state", batch_id)
+        entity = filter_entity(batch.select(*STAGING_COLUMNS)).where(
+            F.col("anio").isNotNull() & F.col("mes").isNotNull() & F.col("fechaCorte").isNotNull()
+        )
+        touched = entity.select("anio", "mes").distinct()
+        earlier = _read(spark, f"{out}/state", STAGING_SCHEMA).where(F.col("batch_id") < batch_id)
+        previous = current_periods(earlier.join(touched, ["anio", "mes"], "left_semi")).select(*STAGING_COLUMNS)
+        _write_batch(latest_snapshot(previous.unionByName(entity)), f"{out}/state", batch_id)
 
     run_to_end(rows, handle, f"{out}/_checkpoint")
 
@@ -133,9 +143,7 @@ def streaming_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ministry's latest-report rows, maintained as staging rows stream in."""
     out = run_folder(spark, "stream_latest_snapshot")
     latest_snapshot_stream(spark, stream_table(spark, data_dir, "budget_lines", 1), out)
-    state = _read(spark, f"{out}/state", STAGING_SCHEMA)
-    last = state.agg(F.max("batch_id")).first()[0]
-    return state.where(F.col("batch_id") == F.lit(last)).select(*STAGING_COLUMNS)
+    return current_periods(_read(spark, f"{out}/state", STAGING_SCHEMA)).select(*STAGING_COLUMNS)
 
 
 # ---------------------------------------------------------------- rates

@@ -42,3 +42,24 @@ def test_ingest_restart_adds_nothing(spark, data_root, tmp_path):
     assert first == _rows(batch.select(*spark.read.parquet(f"{out}/staging").drop("batch_id").columns))
     rejects = spark.read.parquet(f"{out}/rejects").select("response_id").collect()
     assert len(rejects) == len({r.response_id for r in rejects})
+
+
+def test_latest_snapshot_stream_in_several_batches(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.operators.ledger import filter_entity, latest_snapshot
+    from ledgerflow.schemas import STAGING_COLUMNS
+
+    staging = jobs._staging(spark, f"{data_root}/sf0.01")
+    landing = tmp_path / "landing"
+    # Three arrivals split by cut-off year, so later batches bring both newer and older reports.
+    ordered = staging.withColumn("_part", F.when(F.col("fechaCorte").isNull(), 2).otherwise(F.year("fechaCorte") % 3))
+    for part in range(3):
+        arrival = ordered.where(F.col("_part") == part).drop("_part").coalesce(1)
+        arrival.write.mode("append").parquet(str(landing / "budget_lines.parquet"))
+    stream = spark.readStream.schema(staging.schema).option("maxFilesPerTrigger", 1).parquet(str(landing / "budget_lines.parquet"))
+    out = str(tmp_path / "out")
+    stream_jobs.latest_snapshot_stream(spark, stream, out)
+    assert spark.read.parquet(f"{out}/state").select("batch_id").distinct().count() == 3
+    got = stream_jobs.current_periods(stream_jobs._read(spark, f"{out}/state", staging.schema)).select(*STAGING_COLUMNS)
+    assert _rows(got) == _rows(latest_snapshot(filter_entity(staging)))
