@@ -63,3 +63,54 @@ def test_latest_snapshot_stream_in_several_batches(spark, data_root, tmp_path):
     assert spark.read.parquet(f"{out}/state").select("batch_id").distinct().count() == 3
     got = stream_jobs.current_periods(stream_jobs._read(spark, f"{out}/state", staging.schema)).select(*STAGING_COLUMNS)
     assert _rows(got) == _rows(latest_snapshot(filter_entity(staging)))
+
+
+def _land_in_three(spark, df, order_col, landing):
+    """Write ``df`` as three appended arrivals, latest values of ``order_col`` first."""
+    from pyspark.sql import functions as F
+
+    ranked = df.withColumn("_part", F.abs(F.hash(F.col(order_col).cast("string"))) % 3)
+    for part in (2, 1, 0):
+        ranked.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(landing)
+    return spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+
+
+def test_rates_stream_out_of_order(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    pages = spark.read.parquet(f"{folder}/quote_pages.parquet")
+    stream = _land_in_three(spark, pages, "saved_at", str(tmp_path / "quote_pages.parquet"))
+    out = str(tmp_path / "out")
+    stream_jobs.monthly_rates_stream(spark, stream, spark.read.parquet(f"{folder}/calendar_pages.parquet"), out)
+    from pyspark.sql import functions as F
+
+    emitted = spark.read.parquet(f"{out}/rates")
+    assert emitted.select("batch_id").distinct().count() == 3
+    current = {
+        (r.anio, r.mes): r.compra
+        for r in emitted.groupBy("anio", "mes").agg(F.max_by("compra", "batch_id").alias("compra")).collect()
+    }
+    batch = {(r.anio, r.mes): r.compra for r in jobs.monthly_rates(spark, folder).collect()}
+    for key, value in batch.items():
+        if key in current:
+            assert current[key] == value or abs(current[key] - value) < 1e-9
+        else:
+            assert value is None
+
+
+def test_new_links_stream_out_of_order(spark, data_root, tmp_path):
+    from ledgerflow.plans.manifest import manifest_of
+
+    folder = f"{data_root}/sf0.01"
+    pages = spark.read.parquet(f"{folder}/listing_pages.parquet")
+    stream = _land_in_three(spark, pages, "fetched_at", str(tmp_path / "listing_pages.parquet"))
+    out = str(tmp_path / "out")
+    stream_jobs.new_links_stream(spark, stream, out)
+    announced = [r.url for r in spark.read.parquet(f"{out}/announced").collect()]
+    assert len(announced) == len(set(announced))
+    fetched = {r.page_id: r.fetched_at for r in pages.select("page_id", "fetched_at").collect()}
+    first = {}
+    for r in manifest_of(spark, folder).collect():
+        candidate = (fetched[r.page_id], r.page_id)
+        if r.url not in first or candidate < first[r.url]:
+            first[r.url] = candidate
+    assert set(announced) == set(first)
