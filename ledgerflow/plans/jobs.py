@@ -34,12 +34,13 @@ from ledgerflow.session import checkpoint_root
 from ledgerflow.sources.tables import load_table
 
 
-def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging ledger ``budget_lines`` of ``data_dir`` in its 52 columns."""
     return load_table(spark, data_dir, "budget_lines").select(*STAGING_COLUMNS)
 
 
 def _entity(spark, data_dir, collation="UNICODE_CI_AI") -> DataFrame:
-    return filter_entity(_staging(spark, data_dir), collation=collation)
+    return filter_entity(staging_rows(spark, data_dir), collation=collation)
 
 
 # ---------------------------------------------------------------- rates
@@ -132,33 +133,33 @@ def latest_snapshot_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_years_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-report ministry rows of 2019-2024 in the curated columns, repeats kept."""
-    return curation.consolidated_rows(_staging(spark, data_dir))
+    return curation.consolidated_rows(staging_rows(spark, data_dir))
 
 
 def distinct_curated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated guaraní ledger: consolidated rows without whole-row duplicates."""
-    return distinct_rows(curation.consolidated_rows(_staging(spark, data_dir)))
+    return distinct_rows(curation.consolidated_rows(staging_rows(spark, data_dir)))
 
 
 def duplicate_line_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated consolidated rows with their number of copies."""
-    return duplicate_groups(curation.consolidated_rows(_staging(spark, data_dir)), CURATED_COLUMNS)
+    return duplicate_groups(curation.consolidated_rows(staging_rows(spark, data_dir)), CURATED_COLUMNS)
 
 
 def duplicate_line_groups_audit_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated consolidated rows judged on the 30-column audit key."""
-    return duplicate_groups(curation.consolidated_rows(_staging(spark, data_dir)), AUDIT_KEY_COLUMNS)
+    return duplicate_groups(curation.consolidated_rows(staging_rows(spark, data_dir)), AUDIT_KEY_COLUMNS)
 
 
 def redundant_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surplus copies per curated year."""
-    return curation.redundant_duplicates_per_year(curation.consolidated_rows(_staging(spark, data_dir)))
+    return curation.redundant_duplicates_per_year(curation.consolidated_rows(staging_rows(spark, data_dir)))
 
 
 def redundant_duplicate_count_audit_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surplus copies per curated year under the 30-column audit key."""
     return curation.redundant_duplicates_per_year(
-        curation.consolidated_rows(_staging(spark, data_dir)), keys=AUDIT_KEY_COLUMNS
+        curation.consolidated_rows(staging_rows(spark, data_dir)), keys=AUDIT_KEY_COLUMNS
     )
 
 
@@ -168,26 +169,26 @@ def redundant_duplicate_count_audit_key(spark: SparkSession, data_dir: str) -> D
 def curated_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated US dollar ledger of the ministry (not written)."""
     rates = monthly_rates(spark, data_dir)
-    return curation.curate_ledger(_staging(spark, data_dir), rates).select(*USD_LEDGER_COLUMNS)
+    return curation.curate_ledger(staging_rows(spark, data_dir), rates).select(*USD_LEDGER_COLUMNS)
 
 
 def curate_all_entities_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated dollar ledger of every institution."""
     rates = monthly_rates(spark, data_dir)
-    return curation.curate_all_entities(_staging(spark, data_dir), rates).select(*USD_LEDGER_COLUMNS)
+    return curation.curate_all_entities(staging_rows(spark, data_dir), rates).select(*USD_LEDGER_COLUMNS)
 
 
 def curate_ledger_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The literal consolidation: 2019 pruned against 2023's monthly maxima, other years
     against their own, stacked with repeats kept, then converted."""
     rates = monthly_rates(spark, data_dir)
-    return curation.curate_ledger_literal(_staging(spark, data_dir), rates).select(*USD_LEDGER_COLUMNS)
+    return curation.curate_ledger_literal(staging_rows(spark, data_dir), rates).select(*USD_LEDGER_COLUMNS)
 
 
 def unconverted_rows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per curated month: rows, the rate and its status, rows without executed dollars."""
     rates = monthly_rates(spark, data_dir)
-    curated = curation.curate_ledger(_staging(spark, data_dir), rates)
+    curated = curation.curate_ledger(staging_rows(spark, data_dir), rates)
     per_month = curated.groupBy("anio", "mes").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("montoEjecutado_usd").isNull()).cast("bigint").alias("n_null_executed_usd"),
@@ -261,7 +262,7 @@ def unit_share_within_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_executed_quantiles_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of executed amounts per group and month."""
-    curated = distinct_rows(curation.consolidated_rows(_staging(spark, data_dir)))
+    curated = distinct_rows(curation.consolidated_rows(staging_rows(spark, data_dir)))
     return reports.executed_quantiles(curated, "grupoObjetoGasto")
 
 
@@ -275,52 +276,52 @@ def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_lines_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct budget lines per reported period."""
-    return quality.approx_distinct_lines(_staging(spark, data_dir))
+    return quality.approx_distinct_lines(staging_rows(spark, data_dir))
 
 
 def entity_code_label_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose ministry code and label disagree."""
-    return quality.code_label_mismatch(_staging(spark, data_dir))
+    return quality.code_label_mismatch(staging_rows(spark, data_dir))
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label spellings that differ only in case or accents."""
-    return quality.label_variants(_staging(spark, data_dir))
+    return quality.label_variants(staging_rows(spark, data_dir))
 
 
 def varchar_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text column: values longer than the declared length."""
-    return quality.varchar_overflow(_staging(spark, data_dir))
+    return quality.varchar_overflow(staging_rows(spark, data_dir))
 
 
 def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows that break a validation rule, with the first rule broken."""
-    return quality.split_quarantine(_staging(spark, data_dir))[1]
+    return quality.split_quarantine(staging_rows(spark, data_dir))[1]
 
 
 def staging_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and column: missing values."""
-    return quality.null_profile(_staging(spark, data_dir))
+    return quality.null_profile(staging_rows(spark, data_dir))
 
 
 def cutoff_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose cut-off parts disagree with the cut-off date."""
-    return quality.cutoff_inconsistencies(_staging(spark, data_dir))
+    return quality.cutoff_inconsistencies(staging_rows(spark, data_dir))
 
 
 def entity_execution_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and institution: amounts of the latest report."""
-    return snapshots.entity_execution(_staging(spark, data_dir))
+    return snapshots.entity_execution(staging_rows(spark, data_dir))
 
 
 def period_snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per period: the reports that exist and their rows."""
-    return snapshots.period_snapshot_summary(_staging(spark, data_dir))
+    return snapshots.period_snapshot_summary(staging_rows(spark, data_dir))
 
 
 def late_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods decided by a report that came long after the period ended."""
-    return snapshots.late_restatements(_staging(spark, data_dir))
+    return snapshots.late_restatements(staging_rows(spark, data_dir))
 
 
 def snapshot_revision_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +331,7 @@ def snapshot_revision_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_revision_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each budget line's amounts across successive reports of its period."""
-    return snapshots.line_revisions(_staging(spark, data_dir))
+    return snapshots.line_revisions(staging_rows(spark, data_dir))
 
 
 

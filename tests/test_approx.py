@@ -10,7 +10,7 @@ from ledgerflow.plans import jobs
 
 def test_distinct_lines_within_five_percent(spark, sf001):
     approx = {(r.anio, r.mes): r.approx_lines for r in jobs.approx_distinct_lines_per_period(spark, sf001).collect()}
-    staging = jobs._staging(spark, sf001)
+    staging = jobs.staging_rows(spark, sf001)
     exact = {
         (r.anio, r.mes): r.n
         for r in staging.select("anio", "mes", line_key().alias("k")).distinct().groupBy("anio", "mes").agg(F.count("*").alias("n")).collect()

@@ -13,7 +13,7 @@ def _fold(text):
 
 
 def test_label_variants_brute_force(spark, sf001):
-    pdf = jobs._staging(spark, sf001).select(*TEXT_COLUMNS).toPandas()
+    pdf = jobs.staging_rows(spark, sf001).select(*TEXT_COLUMNS).toPandas()
     want = set()
     for column in TEXT_COLUMNS:
         counts = Counter(v for v in pdf[column] if v is not None)

@@ -20,7 +20,7 @@ def test_streaming_rates_equal_batch(spark, data_root):
 
 def test_streaming_duplicate_audit(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    staging = jobs._staging(spark, folder)
+    staging = jobs.staging_rows(spark, folder)
     want = {r.anio: (r.n, r.d) for r in staging.groupBy("anio").agg({"*": "count"}).withColumnRenamed("count(1)", "n")
             .join(staging.distinct().groupBy("anio").count().withColumnRenamed("count", "d"), "anio").collect()}
     got = {r.anio: (r.n_rows, r.n_distinct) for r in stream_jobs.streaming_duplicate_audit(spark, folder).collect()}
@@ -50,7 +50,7 @@ def test_latest_snapshot_stream_in_several_batches(spark, data_root, tmp_path):
     from ledgerflow.operators.ledger import filter_entity, latest_snapshot
     from ledgerflow.schemas import STAGING_COLUMNS
 
-    staging = jobs._staging(spark, f"{data_root}/sf0.01")
+    staging = jobs.staging_rows(spark, f"{data_root}/sf0.01")
     landing = tmp_path / "landing"
     # Three arrivals split by cut-off year, so later batches bring both newer and older reports.
     ordered = staging.withColumn("_part", F.when(F.col("fechaCorte").isNull(), 2).otherwise(F.year("fechaCorte") % 3))
