@@ -21,6 +21,9 @@ from ledgerflow.sources.html import available_days, links_within, table_cell_tex
 from ledgerflow._shipping import ship_by_value
 
 LISTING_CONTAINER = "tabla-diccionario"
+# Saved-page tables hold a few thousand pages; more partitions than this
+# would only add empty tasks on a large cluster.
+MAX_PAGE_PARTITIONS = 256
 
 
 def _field(df: DataFrame, name: str) -> T.StructField:
@@ -32,9 +35,11 @@ def spread(pages: DataFrame) -> DataFrame:
 
     A page table is small on disk (one file, one split) but parsing costs a
     few milliseconds per page in Python, so a round-robin repartition lets
-    every core parse a share instead of one task parsing all of them.
+    up to ``MAX_PAGE_PARTITIONS`` tasks parse a share each instead of one task
+    parsing all of them.
     """
-    return pages.repartition(pages.sparkSession.sparkContext.defaultParallelism)
+    slots = pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(max(1, min(slots, MAX_PAGE_PARTITIONS)))
 
 
 def _links(batches: Iterator[pd.DataFrame], container_id, keep) -> Iterator[pd.DataFrame]:
