@@ -26,6 +26,7 @@ from ledgerflow.plans import rates as rate_plans
 from ledgerflow.schemas import (
     AUDIT_KEY_COLUMNS,
     CURATED_COLUMNS,
+    DECLARED_LENGTHS,
     RATE_YEARS,
     STAGING_COLUMNS,
     USD_LEDGER_COLUMNS,
@@ -416,3 +417,68 @@ SELECT s.anio, s.mes, s.n_rows, s.null_cutoff_rows, s.n_cutoffs, s.first_cutoff,
        (SELECT count(*) FROM p WHERE p.anio = s.anio AND p.mes = s.mes AND p.fechaCorte = s.last_cutoff) AS rows_at_last
 FROM s
 """
+
+_AUDIT_KEY_LIST = ", ".join(AUDIT_KEY_COLUMNS)
+
+DUPLICATE_LINE_GROUPS_AUDIT_KEY_SQL = (
+    _CONSOLIDATED_SQL
+    + f"SELECT {_AUDIT_KEY_LIST}, count(*) AS dup_count FROM u GROUP BY ALL HAVING count(*) > 1"
+)
+
+REDUNDANT_DUPLICATE_COUNT_AUDIT_KEY_SQL = (
+    _CONSOLIDATED_SQL
+    + f""", g AS (SELECT anio, count(*) AS c FROM u GROUP BY {_AUDIT_KEY_LIST} HAVING count(*) > 1)
+SELECT y.anio, CAST(sum(g.c - 1) AS BIGINT) AS redundant_duplicates
+FROM (SELECT CAST(range AS INTEGER) AS anio FROM range(2019, 2025)) y LEFT JOIN g ON g.anio = y.anio
+GROUP BY y.anio"""
+)
+
+LATEST_SNAPSHOT_LITERAL_SQL = f"""
+WITH e AS (SELECT * FROM budget_lines WHERE {_ENTITY_MATCH}),
+m AS (SELECT mes, max(fechaCorte) AS f FROM e WHERE anio = 2023 AND mes IS NOT NULL AND fechaCorte IS NOT NULL GROUP BY mes)
+SELECT e.* FROM e SEMI JOIN m ON e.mes = m.mes AND e.fechaCorte = m.f WHERE e.anio = 2019
+"""
+
+ENTITY_EXECUTION_BY_PERIOD_SQL = """
+WITH r AS (SELECT * FROM budget_lines
+           WHERE codigoEntidad IS NOT NULL AND anio IS NOT NULL AND mes IS NOT NULL AND fechaCorte IS NOT NULL),
+m AS (SELECT codigoEntidad, anio, mes, max(fechaCorte) AS f FROM r GROUP BY ALL),
+k AS (SELECT r.* FROM r SEMI JOIN m ON r.codigoEntidad = m.codigoEntidad AND r.anio = m.anio AND r.mes = m.mes AND r.fechaCorte = m.f)
+SELECT anio, mes, codigoEntidad, count(*) AS n_rows,
+       CAST(sum(montoVigente) AS BIGINT) AS sum_vigente, CAST(sum(montoEjecutado) AS BIGINT) AS sum_ejecutado,
+       CAST(sum(montoEjecutado) AS DOUBLE) / NULLIF(CAST(sum(montoVigente) AS DOUBLE), 0) AS execution_ratio
+FROM k GROUP BY anio, mes, codigoEntidad
+"""
+
+LATE_RESTATEMENTS_SQL = """
+WITH r AS (SELECT * FROM budget_lines WHERE mes BETWEEN 1 AND 12 AND anio IS NOT NULL AND fechaCorte IS NOT NULL),
+c AS (SELECT anio, mes, fechaCorte, count(*) AS n FROM r GROUP BY ALL),
+l AS (SELECT anio, mes, max(fechaCorte) AS last_cutoff FROM c GROUP BY ALL),
+p AS (SELECT l.anio, l.mes, l.last_cutoff, max(c.fechaCorte) AS previous_cutoff
+      FROM l LEFT JOIN c ON c.anio = l.anio AND c.mes = l.mes AND c.fechaCorte < l.last_cutoff GROUP BY ALL)
+SELECT p.anio, p.mes, p.last_cutoff, p.previous_cutoff,
+       CAST(date_diff('day', last_day(make_date(p.anio, p.mes, 1)), p.last_cutoff) AS INTEGER) AS lag_days,
+       cl.n AS rows_at_last, coalesce(cp.n, 0) AS rows_at_previous
+FROM p JOIN c cl ON cl.anio = p.anio AND cl.mes = p.mes AND cl.fechaCorte = p.last_cutoff
+LEFT JOIN c cp ON cp.anio = p.anio AND cp.mes = p.mes AND cp.fechaCorte = p.previous_cutoff
+WHERE date_diff('day', last_day(make_date(p.anio, p.mes, 1)), p.last_cutoff) > 180
+"""
+
+SNAPSHOT_REVISION_TOTALS_SQL = f"""
+WITH e AS (SELECT * FROM budget_lines WHERE {_ENTITY_MATCH} AND anio IS NOT NULL AND mes IS NOT NULL AND fechaCorte IS NOT NULL),
+c AS (SELECT anio, mes, fechaCorte, sum(montoEjecutado) AS ej, sum(montoVigente) AS vi FROM e GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY anio, mes ORDER BY fechaCorte DESC) AS k FROM c)
+SELECT a.anio, a.mes, a.fechaCorte AS last_cutoff, b.fechaCorte AS prev_cutoff,
+       CAST(a.ej AS BIGINT) AS ejecutado_last, CAST(b.ej AS BIGINT) AS ejecutado_prev,
+       CAST(a.ej - b.ej AS BIGINT) AS ejecutado_change,
+       CAST(a.vi AS BIGINT) AS vigente_last, CAST(b.vi AS BIGINT) AS vigente_prev
+FROM r a LEFT JOIN r b ON b.anio = a.anio AND b.mes = a.mes AND b.k = 2
+WHERE a.k = 1
+"""
+
+STAGING_QUARANTINE_SQL = (
+    "SELECT *, CASE WHEN anio IS NULL OR mes IS NULL OR mes NOT BETWEEN 1 AND 12 THEN 'bad_period' "
+    "WHEN fechaCorte IS NULL THEN 'no_cutoff' ELSE 'too_long' END AS reason FROM budget_lines "
+    "WHERE anio IS NULL OR mes IS NULL OR mes NOT BETWEEN 1 AND 12 OR fechaCorte IS NULL OR "
+    + " OR ".join(f"coalesce(length({c}) > {n}, false)" for c, n in DECLARED_LENGTHS.items())
+)

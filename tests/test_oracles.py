@@ -21,6 +21,13 @@ CASES = [
     (jobs.entity_code_label_mismatch, jobs.ENTITY_CODE_LABEL_MISMATCH_SQL),
     (jobs.period_snapshot_summary, jobs.PERIOD_SNAPSHOT_SUMMARY_SQL),
     (ingest.failed_downloads, ingest.FAILED_DOWNLOADS_SQL),
+    (jobs.duplicate_line_groups_audit_key, jobs.DUPLICATE_LINE_GROUPS_AUDIT_KEY_SQL),
+    (jobs.redundant_duplicate_count_audit_key, jobs.REDUNDANT_DUPLICATE_COUNT_AUDIT_KEY_SQL),
+    (jobs.latest_snapshot_literal, jobs.LATEST_SNAPSHOT_LITERAL_SQL),
+    (jobs.entity_execution_by_period, jobs.ENTITY_EXECUTION_BY_PERIOD_SQL),
+    (jobs.late_restatements, jobs.LATE_RESTATEMENTS_SQL),
+    (jobs.snapshot_revision_totals, jobs.SNAPSHOT_REVISION_TOTALS_SQL),
+    (jobs.staging_quarantine, jobs.STAGING_QUARANTINE_SQL),
 ]
 
 
