@@ -28,6 +28,13 @@ CASES = [
     (jobs.late_restatements, jobs.LATE_RESTATEMENTS_SQL),
     (jobs.snapshot_revision_totals, jobs.SNAPSHOT_REVISION_TOTALS_SQL),
     (jobs.staging_quarantine, jobs.STAGING_QUARANTINE_SQL),
+    (jobs.execution_by_program, jobs.EXECUTION_BY_PROGRAM_SQL),
+    (jobs.funding_source_share, jobs.FUNDING_SOURCE_SHARE_SQL),
+    (jobs.unit_share_within_entity, jobs.UNIT_SHARE_WITHIN_ENTITY_SQL),
+    (jobs.pending_payments_by_unit, jobs.PENDING_PAYMENTS_BY_UNIT_SQL),
+    (jobs.budget_modification_by_unit, jobs.BUDGET_MODIFICATION_BY_UNIT_SQL),
+    (jobs.execution_change_month_over_month, jobs.EXECUTION_CHANGE_MONTH_OVER_MONTH_SQL),
+    (jobs.varchar_overflow_audit, jobs.VARCHAR_OVERFLOW_AUDIT_SQL),
 ]
 
 
