@@ -114,3 +114,25 @@ def test_new_links_stream_out_of_order(spark, data_root, tmp_path):
         if r.url not in first or candidate < first[r.url]:
             first[r.url] = candidate
     assert set(announced) == set(first)
+
+
+def test_duplicate_audit_stream_across_batches(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    folder = f"{data_root}/sf0.01"
+    staging = jobs.staging_rows(spark, folder)
+    # Every row lands twice, in different arrivals, so copies meet only across batches.
+    doubled = staging.unionByName(staging)
+    landing = str(tmp_path / "budget_lines.parquet")
+    stream = _land_in_three(spark, doubled.withColumn("_r", F.rand(7)), "_r", landing)
+    out = str(tmp_path / "out")
+    stream_jobs.duplicate_audit_stream(spark, stream.drop("_r"), out)
+    counts = {r.anio: r.n for r in spark.read.parquet(f"{out}/counts").groupBy("anio").agg(F.sum("n_rows").alias("n")).collect()}
+    distinct = {
+        r.anio: r.n
+        for r in stream_jobs._read(spark, f"{out}/distinct", staging.schema).groupBy("anio").agg(F.count("*").alias("n")).collect()
+    }
+    want_rows = {r.anio: r.n for r in doubled.groupBy("anio").agg(F.count("*").alias("n")).collect()}
+    want_distinct = {r.anio: r.n for r in staging.distinct().groupBy("anio").agg(F.count("*").alias("n")).collect()}
+    assert counts == want_rows
+    assert distinct == want_distinct
