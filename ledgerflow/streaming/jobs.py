@@ -79,13 +79,31 @@ def incremental_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_audit_stream(spark: SparkSession, rows: DataFrame, out: str) -> None:
-    """Keep per-year row counts and the distinct rows seen so far."""
-    _init(spark, f"{out}/distinct", STAGING_SCHEMA)
+    """Keep per-year row counts and the distinct rows seen so far.
+
+    Distinct rows are stored as ``distinct/anio=<Y>/batch_id=<N>``, so a
+    batch compares its rows only with the stored rows of the years it holds
+    (directory pruning), and a replayed batch replaces exactly its own
+    partitions (dynamic partition overwrite).
+    """
+    spark.createDataFrame([], T.StructType(list(STAGING_SCHEMA) + [T.StructField("batch_id", T.LongType())])).write.mode(
+        "overwrite"
+    ).partitionBy("anio", "batch_id").parquet(f"{out}/distinct")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = _read(spark, f"{out}/distinct", STAGING_SCHEMA).where(F.col("batch_id") < batch_id)
-        fresh = batch.select(*STAGING_COLUMNS).distinct().subtract(seen.select(*STAGING_COLUMNS))
-        _write_batch(fresh, f"{out}/distinct", batch_id)
+        rows_now = batch.select(*STAGING_COLUMNS).distinct()
+        # The years of one batch: a short list of integers.
+        years = [r["anio"] for r in rows_now.select("anio").distinct().collect()]
+        seen = _read(spark, f"{out}/distinct", STAGING_SCHEMA).where(
+            F.col("anio").isin(years) & (F.col("batch_id") < batch_id)
+        )
+        fresh = rows_now.subtract(seen.select(*STAGING_COLUMNS)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (
+            fresh.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("anio", "batch_id")
+            .parquet(f"{out}/distinct")
+        )
         counts = batch.groupBy("anio").agg(F.count(F.lit(1)).alias("n_rows"))
         _write_batch(counts, f"{out}/counts", batch_id)
 
