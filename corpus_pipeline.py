@@ -8,7 +8,7 @@ follows the text where a stage shortens it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import lines, mixing, packing, quality, simhash
@@ -17,12 +17,14 @@ from ledgerflow.llm.queries import PACKING_END_ID, SEQUENCE_IDS, documents
 from ledgerflow.llm.tokens import vocabulary_path
 
 
-def with_new_text(docs: DataFrame, text) -> DataFrame:
-    """``docs`` with another text, and ``n_chars`` (if there is one) counted again."""
-    changed = docs.withColumn("text", text)
-    if "n_chars" not in docs.columns:
-        return changed
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+def with_text(columns: list[str], text: Column, n_chars_type) -> list[Column]:
+    """The columns of the struct ``doc`` with another text, and ``n_chars`` counted again."""
+    new = {"text": text, "n_chars": F.length(text).cast(n_chars_type or "int")}
+    return [new.get(c, F.col("doc")[c]).alias(c) for c in columns]
+
+
+def count_type(docs: DataFrame):
+    return docs.schema["n_chars"].dataType if "n_chars" in docs.columns else None
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,8 +36,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete blocks of lines that an earlier document holds; documents left without a word go."""
     shorter = lines.remove_repeated_lines(docs)
-    touched = F.col("line_dedup.n_removed") > 0
-    return with_new_text(shorter, F.col("text")).filter(~touched | F.col("text").rlike(WORD_PATTERN)).select(*docs.columns)
+    left = shorter.filter((F.col("line_dedup.n_removed") == 0) | F.col("text").rlike(WORD_PATTERN))
+    return left.select(F.struct(*docs.columns).alias("doc")).select(*with_text(docs.columns, F.col("doc.text"), count_type(docs)))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,9 +57,10 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     copies = blocks.groupBy("row", "copy").agg(F.sum("n_words").alias("taken")).join(sizes.select("row", "size"), "row")
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"))
     mixed = rows.join(copies, "row")
-    words = F.slice(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0), 1, F.col("taken").cast("int"))
-    text = F.when(F.col("taken") < F.col("size"), F.array_join(words, " ")).otherwise(F.col("text"))
-    return with_new_text(mixed.select("doc.*", "taken", "size"), text).select(*docs.columns)
+    whole = F.col("doc.text")
+    words = F.slice(F.regexp_extract_all(whole, F.lit(WORD_PATTERN), 0), 1, F.col("taken").cast("int"))
+    text = F.when(F.col("taken") < F.col("size"), F.array_join(words, " ")).otherwise(whole)
+    return mixed.select(*with_text(docs.columns, text, count_type(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

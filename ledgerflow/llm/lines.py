@@ -118,7 +118,9 @@ def repeated_blocks(docs: DataFrame, id_column: str = "doc_id", text_column: str
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row").alias("place")
     filled = F.filter(F.arrays_zip("lines", "words"), lambda line: line["words"] > 0)
     held = stored(rows.select(place, F.explode(F.array_distinct(filled["lines"])).alias("line")), "lines")
-    shared = held.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("holders")).filter("holders > 1")
+    holders = held.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("holders"))
+    # Stored, so that the join below reads two plain tables and can split a line that a third of all documents hold.
+    shared = stored(holders.filter("holders > 1"), "lines")
     known = stored(held.join(shared, "line"), "lines")
     frequent = known.filter((F.col("holders") > RARE_DOCUMENTS) & (F.col("first") != F.col("place")))
     rare = known.filter(F.col("holders") <= RARE_DOCUMENTS).select("line", "place")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,17 +85,8 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@F.arrow_udf("long")
-def ids_crc32(ids: pa.Array) -> pa.Array:
-    """CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
-    import zlib
-
-    values, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
-    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.int64())
-
-
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents to files and report on each document as read back."""
     path = run_folder(spark, "token_files")
     token_files.write_token_files(documents(spark, data_dir), path, vocabulary_path(), FILE_END_ID)
-    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", token_files.ids_crc32(F.col("ids")).alias("ids_crc32"))

@@ -10,11 +10,12 @@ reading the rest.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tokens import broadcast_vocabulary, word_encoder
@@ -100,3 +101,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(files, F.col("file_no") == F.col("in_file")).select(
         "doc_id", "ids", "n_tokens", (F.col("base") + F.col("start_in_file")).alias("start")
     )
+
+
+def ids_crc32(ids: Column) -> Column:
+    """CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
+
+    @F.arrow_udf("long")
+    def checksum(lists: pa.Array) -> pa.Array:
+        values, bounds = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
+        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.int64())
+
+    return checksum(ids)
