@@ -3,21 +3,22 @@
 Pieces are dealt to groups of bounded size and packed best fit, longest
 first. Lower bounds from dual feasible functions tell how few sequences a
 group could possibly need. A group that reaches its bound is done; one with a
-gap hands its emptiest sequences over to an exchange, where the pieces of many
-groups meet and are packed anew. An exchange is kept only where it saves a
-sequence.
+gap, be it a part of a sequence, hands its emptiest sequences over to an
+exchange, where the pieces of many groups meet and are packed anew. An exchange
+is kept only where it saves a sequence.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from ledgerflow.llm.common import stored
 from ledgerflow.llm.tokens import broadcast_vocabulary, word_encoder
@@ -63,26 +64,24 @@ def cut_into_pieces(
     return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(cut, schema)
 
 
-def lower_bound(lengths: np.ndarray, capacity: int) -> int:
-    """The largest bound on the number of bins that two families of dual feasible functions prove."""
+def lower_bound(lengths: np.ndarray, capacity: int) -> Fraction:
+    """The largest bound on the bins needed that two families of dual feasible functions prove, before rounding up."""
     counts = np.bincount(lengths, minlength=capacity + 1).astype(np.int64)
     sizes = np.arange(capacity + 1)
-    total = int(counts @ sizes)
-    best = -(-total // capacity)
+    bounds = [Fraction(int(counts @ sizes), capacity)]
     # Items above capacity - e fill a bin, items below e vanish, the rest keep their size.
     at_most, size_at_most = np.cumsum(counts), np.cumsum(counts * sizes)
     e = np.arange(1, capacity // 2 + 1)
     whole = at_most[capacity] - at_most[capacity - e]
     rest = size_at_most[capacity - e] - size_at_most[e - 1]
-    if len(e):
-        best = max(best, int((-(-(whole * capacity + rest) // capacity)).max()))
+    bounds.append(Fraction(int((whole * capacity + rest).max(initial=0)), capacity))
     # Sizes are rounded down to multiples of capacity / k, unless (k + 1) of them fill bins exactly.
     for k in range(1, 33):
         exact = (k + 1) * sizes % capacity == 0
         kept = int((counts * sizes)[exact].sum())
         steps = int((counts * ((k + 1) * sizes // capacity))[~exact].sum())
-        best = max(best, -(-(kept * k + steps * capacity) // (capacity * k)))
-    return best
+        bounds.append(Fraction(kept * k + steps * capacity, capacity * k))
+    return max(bounds)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,7 +132,7 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
     waiting = rows.filter(F.col("length") < capacity).select(
         "item", "length", F.col("key").alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
-    packed_schema = StructType(waiting.schema.fields).add("emptiness", IntegerType()).add("gap", LongType())
+    packed_schema = StructType(waiting.schema.fields).add("emptiness", IntegerType()).add("gap", DoubleType())
 
     def packer(exchange: int):
         def pack_group(table: pa.Table) -> pa.Table:
@@ -147,7 +146,7 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
                 fill = np.bincount(bins, weights=lengths, minlength=len(used))
             emptiness = np.empty(len(fill), np.int32)
             emptiness[np.argsort(fill, kind="stable")] = np.arange(len(fill))
-            gap = len(fill) - lower_bound(lengths, capacity)
+            gap = float(len(fill) - lower_bound(lengths, capacity))
             return pa.table(
                 [table.column("item"), table.column("length"), names, offsets, emptiness[bins], np.full(len(bins), gap)],
                 schema=pa.schema(
@@ -157,7 +156,7 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
                         ("sequence_id", pa.int64()),
                         ("offset", pa.int64()),
                         ("emptiness", pa.int32()),
-                        ("gap", pa.int64()),
+                        ("gap", pa.float64()),
                     ]
                 ),
             )

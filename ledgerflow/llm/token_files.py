@@ -98,7 +98,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.sum("n_tokens").alias("total"))
         .select("in_file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
     )
-    return rows.join(files, F.col("file_no") == F.col("in_file")).select(
+    # One row per file, however many documents: small enough to broadcast.
+    return rows.join(F.broadcast(files), F.col("file_no") == F.col("in_file")).select(
         "doc_id", "ids", "n_tokens", (F.col("base") + F.col("start_in_file")).alias("start")
     )
 

@@ -38,21 +38,49 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        tokens = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends_word[[i for token, i in tokens.items() if token.endswith("</w>")]] = True
+        self.marks = {mark: self.ids_of(mark.decode()) for mark in (b".", b",")}
         self.known: dict[bytes, bytes] = {}
 
-    def learn(self, words: list[bytes]) -> None:
-        for i in range(0, len(words), WORDS_PER_CALL):
-            part = words[i : i + WORDS_PER_CALL]
-            texts = [w.decode() for w in part]
+    def ids_of(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode new words. Those of letters alone, but for a last stop or comma, share their lower-case form."""
+        known, forms, others = self.known, {}, []
+        for word in words:
+            mark = word[-1:]
+            letters = word[:-1] if mark in self.marks else word
+            if letters.decode().isalpha():
+                forms[word] = letters.lower(), self.marks.get(mark, b"")
+            else:
+                others.append(word)
+        stems = [stem for stem in {stem for stem, _ in forms.values()} if stem not in known]
+        for i in range(0, len(stems), WORDS_PER_CALL):
+            part = stems[i : i + WORDS_PER_CALL]
+            ids = np.frombuffer(self.ids_of(b" ".join(part).decode()), "<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(part):
+                self.remember(part, ids, ends)
+            else:  # the library sees more than letters in one of them
+                known.update((stem, self.ids_of(stem.decode())) for stem in part)
+        for word, (stem, mark) in forms.items():
+            known[word] = known[stem] + mark
+        for i in range(0, len(others), WORDS_PER_CALL):
+            part = others[i : i + WORDS_PER_CALL]
+            texts = [word.decode() for word in part]
             encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
             token_starts = np.array([start for start, _ in encoded.offsets], np.int64)
-            lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-            ends = np.searchsorted(token_starts, np.cumsum(lengths)) * 4
-            begin = 0
-            for word, end in zip(part, ends.tolist()):
-                self.known[word] = ids[begin:end]
-                begin = end
+            next_words = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+            self.remember(part, np.array(encoded.ids, "<u4"), np.searchsorted(token_starts, next_words))
+
+    def remember(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        packed, begin = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist(), strict=True):
+            self.known[word] = packed[begin:end]
+            begin = end
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
@@ -62,7 +90,7 @@ class WordEncoder:
         if len(known) + len(new) > REMEMBERED_WORDS:
             known.clear()
             new = {word for words in split for word in words}
-        self.learn(list(new))
+        self.learn(new)
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
