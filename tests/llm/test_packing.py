@@ -17,7 +17,7 @@ def test_best_fit_fills_bins_without_overlap_and_respects_the_bound(sizes):
         order = np.argsort(offsets[bins == b])
         ends = np.cumsum(lengths[bins == b][order])
         assert list(offsets[bins == b][order]) == [0, *ends[:-1]]
-    assert lengths.sum() / 60 <= packing.lower_bound(lengths, 60) <= len(fill)
+    assert int(lengths.sum()) <= 60 * packing.lower_bound(lengths, 60) <= 60 * len(fill)
 
 
 def test_lower_bound_sees_items_that_cannot_share_a_bin():
