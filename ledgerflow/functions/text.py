@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +26,26 @@ def collated(c, collation: str = LABEL_COLLATION) -> Column:
     return F.collate(as_col(c), collation)
 
 
+def _composed_letters() -> tuple[str, str]:
+    """Small letters with accents in one character, and the letters beneath, by canonical decomposition."""
+    composed, plain = [], []
+    for character in map(chr, range(128, sys.maxunicode + 1)):
+        base, *marks = unicodedata.normalize("NFD", character)
+        if marks and character == character.lower() and all(unicodedata.category(mark) == "Mn" for mark in marks):
+            composed.append(character)
+            plain.append(base)
+    return "".join(composed), "".join(plain)
+
+
+_COMPOSED, _PLAIN = _composed_letters()
+
+
+def fold_letters(c) -> Column:
+    """``c`` without case and accents; every other difference stays, spaces and look-alikes included."""
+    bare = F.regexp_replace(F.lower(as_col(c)), r"\p{Mn}", "")
+    return F.translate(bare, _COMPOSED, _PLAIN)
+
+
 def _stable_prefix(label: str) -> str:
     prefix = []
     for ch in label:
@@ -33,12 +56,12 @@ def _stable_prefix(label: str) -> str:
 
 
 def label_equals(c, label: str, collation: str | None = LABEL_COLLATION) -> Column:
-    """True where ``c`` equals ``label`` under ``collation``; NULL never matches.
+    """True where ``c`` equals ``label`` but for case and accents; NULL never matches.
 
     With ``collation=None`` the test is exact, code point by code point.
     Otherwise a plain prefix test on the fold-stable head of the label runs
     first: it is pushed to the Parquet scan and spares most rows the
-    collated comparison.
+    folded comparison.
     """
     col = as_col(c)
     # Plain conjuncts (never NULL: FALSE AND NULL is FALSE) so a filter
@@ -49,7 +72,7 @@ def label_equals(c, label: str, collation: str | None = LABEL_COLLATION) -> Colu
     prefix = _stable_prefix(label)
     if prefix:
         test = test & col.startswith(prefix)
-    return test & (F.collate(col, collation) == F.lit(label))
+    return test & (fold_letters(col) == fold_letters(F.lit(label)))
 
 
 # Leading and trailing white space, non-breaking spaces included (Java's

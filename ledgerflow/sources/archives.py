@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 from typing import Iterator, Sequence
 
@@ -75,6 +76,7 @@ class _Rows:
 
 
 def _read_csv_member(fh, rid, name, out: _Rows) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(sys.maxsize)  # the module's default of 131,072 characters would refuse longer fields
     text = io.TextIOWrapper(fh, encoding="latin-1", newline="")
     first = text.readline()
     header_text = first.rstrip("\r\n")

@@ -21,9 +21,6 @@ from ledgerflow.sources.html import available_days, links_within, table_cell_tex
 from ledgerflow._shipping import ship_by_value
 
 LISTING_CONTAINER = "tabla-diccionario"
-# Saved-page tables hold a few thousand pages; more partitions than this
-# would only add empty tasks on a large cluster.
-MAX_PAGE_PARTITIONS = 256
 
 
 def _field(df: DataFrame, name: str) -> T.StructField:
@@ -34,12 +31,11 @@ def spread(pages: DataFrame) -> DataFrame:
     """Spread pages over all task slots before parsing.
 
     A page table is small on disk (one file, one split) but parsing costs a
-    few milliseconds per page in Python, so a round-robin repartition lets
-    up to ``MAX_PAGE_PARTITIONS`` tasks parse a share each instead of one task
-    parsing all of them.
+    few milliseconds per page in Python. A table with fewer partitions than
+    slots is dealt out again; a larger one is parsed where it is read.
     """
     slots = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(max(1, min(slots, MAX_PAGE_PARTITIONS)))
+    return pages if pages.rdd.getNumPartitions() >= slots else pages.repartition(slots)
 
 
 def _links(batches: Iterator[pd.DataFrame], container_id, keep) -> Iterator[pd.DataFrame]:

@@ -21,21 +21,19 @@ def stream_table(
     spark: SparkSession,
     data_dir: str,
     name: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Read the Parquet table ``name`` of ``data_dir`` as a file stream.
 
-    The folder is watched and only files named like the table are taken,
-    so new files landing as ``name.parquet`` (or a folder of that name)
-    arrive as new micro-batches.
+    A table stored as a folder is watched itself, so every part file that
+    lands there arrives once. For a table stored as a single file the parent
+    folder is watched and only files named like the table are taken.
     """
-    schema = load_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option(
-        "pathGlobFilter", f"{name}.parquet"
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    table = load_table(spark, data_dir, name)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if any(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def create_table(

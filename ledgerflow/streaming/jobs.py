@@ -47,7 +47,8 @@ def _read(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
 
 
 def _init(spark: SparkSession, folder: str, schema: T.StructType) -> None:
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
+    """Create empty state on the first start; a restart finds and keeps what is there."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
 
 
 # ---------------------------------------------------------------- archives
@@ -70,7 +71,7 @@ def ingest_stream(spark: SparkSession, responses: DataFrame, out: str) -> None:
 def incremental_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed downloads into staging, each response exactly once; rejects recorded."""
     out = run_folder(spark, "incremental_ingest")
-    ingest_stream(spark, stream_table(spark, data_dir, "download_responses", 1), out)
+    ingest_stream(spark, stream_table(spark, data_dir, "download_responses"), out)
     cols = [*STAGING_COLUMNS, "response_id", "member", "line_no"]
     return spark.read.option("basePath", f"{out}/staging").parquet(f"{out}/staging").select(*cols)
 
@@ -87,7 +88,7 @@ def duplicate_audit_stream(spark: SparkSession, rows: DataFrame, out: str) -> No
     partitions (dynamic partition overwrite).
     """
     spark.createDataFrame([], T.StructType(list(STAGING_SCHEMA) + [T.StructField("batch_id", T.LongType())])).write.mode(
-        "overwrite"
+        "ignore"
     ).partitionBy("anio", "batch_id").parquet(f"{out}/distinct")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -113,7 +114,7 @@ def duplicate_audit_stream(spark: SparkSession, rows: DataFrame, out: str) -> No
 def streaming_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year: rows, distinct rows and surplus copies, counted as rows stream in."""
     out = run_folder(spark, "stream_duplicate_audit")
-    duplicate_audit_stream(spark, stream_table(spark, data_dir, "budget_lines", 1).select(*STAGING_COLUMNS), out)
+    duplicate_audit_stream(spark, stream_table(spark, data_dir, "budget_lines").select(*STAGING_COLUMNS), out)
     counts = spark.read.parquet(f"{out}/counts").groupBy("anio").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
     distinct = _read(spark, f"{out}/distinct", STAGING_SCHEMA).groupBy("anio").agg(
         F.count(F.lit(1)).alias("n_distinct")
@@ -160,7 +161,7 @@ def latest_snapshot_stream(spark: SparkSession, rows: DataFrame, out: str) -> No
 def streaming_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ministry's latest-report rows, maintained as staging rows stream in."""
     out = run_folder(spark, "stream_latest_snapshot")
-    latest_snapshot_stream(spark, stream_table(spark, data_dir, "budget_lines", 1), out)
+    latest_snapshot_stream(spark, stream_table(spark, data_dir, "budget_lines"), out)
     return current_periods(_read(spark, f"{out}/state", STAGING_SCHEMA)).select(*STAGING_COLUMNS)
 
 
@@ -208,7 +209,7 @@ def streaming_monthly_rates(spark: SparkSession, data_dir: str, years=RATE_YEARS
     out = run_folder(spark, "stream_monthly_rates")
     monthly_rates_stream(
         spark,
-        stream_table(spark, data_dir, "quote_pages", 1),
+        stream_table(spark, data_dir, "quote_pages"),
         load_table(spark, data_dir, "calendar_pages"),
         out,
         years,
@@ -246,7 +247,7 @@ def new_links_stream(spark: SparkSession, pages: DataFrame, out: str) -> None:
 def streaming_new_archive_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archive URL with the page and time it was first seen, as listing pages stream in."""
     out = run_folder(spark, "stream_new_links")
-    new_links_stream(spark, stream_table(spark, data_dir, "listing_pages", 1), out)
+    new_links_stream(spark, stream_table(spark, data_dir, "listing_pages"), out)
     sightings = spark.read.parquet(f"{out}/sightings")
     return sightings.groupBy("url").agg(
         F.min_by(F.struct("file_name", "first_page_id", "first_seen"), F.struct("first_seen", "first_page_id")).alias("_f")

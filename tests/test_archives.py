@@ -52,3 +52,11 @@ def test_members_quarantine_and_header_binding(spark):
     assert sorted(r.member for r in by_position) == ["a.csv", "d.csv"]
     swapped_row = [r for r in by_position if r.member == "d.csv"][0]
     assert (swapped_row.anio, swapped_row.mes) == (1, 2019)
+
+
+def test_a_field_of_any_length_loads(spark):
+    row = {c: "" for c in STAGING_COLUMNS} | {"anio": "2020", "mes": "2", "descripcionEntidad": "x" * 200_000}
+    member = _csv(list(STAGING_COLUMNS), [list(row.values())])
+    load = load_by_name(_responses(spark, [(200, _zip({"long.csv": member, "short.csv": member}))]))
+    assert [len(r.descripcionEntidad) for r in load.rows.collect()] == [200_000, 200_000]
+    assert load.expansion.unreadable.count() == 0

@@ -61,3 +61,11 @@ def test_resolve_url_and_basename(spark):
         "https://x.example/b/c.zip",
     ]
     assert [r.f for r in out] == ["a.zip", "a.zip", "a.zip", "c.zip"]
+
+
+def test_labels_match_by_case_and_accents_only(spark):
+    label = "007-MINISTERIO Nº 1 DE EDUCACIÓN"
+    same = [label.lower(), "007-Ministerio Nº 1 de Educacion", "007-MINISTERIO Nº 1 DE EDUCACIO\u0301N"]
+    other = [label.replace(" ", "\u00a0"), label.replace("MIN", "MI\u00adN"), label.replace("MIN", "MI\u200bN"), label.replace("º", "O"), label + " ", None]
+    df = spark.createDataFrame([(s,) for s in same + other], "s string")
+    assert sorted(r.s for r in df.where(label_equals("s", label)).collect()) == sorted(same)
