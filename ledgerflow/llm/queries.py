@@ -89,4 +89,4 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents to files and report on each document as read back."""
     path = run_folder(spark, "token_files")
     token_files.write_token_files(documents(spark, data_dir), path, vocabulary_path(), FILE_END_ID)
-    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", token_files.ids_crc32(F.col("ids")).alias("ids_crc32"))
+    return token_files.read_checksums(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")

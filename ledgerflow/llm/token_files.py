@@ -15,8 +15,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from ledgerflow.llm.tokens import broadcast_vocabulary, word_encoder
 
@@ -85,6 +86,21 @@ def write_token_files(
     )
 
 
+def with_starts(documents: DataFrame, files: DataFrame) -> DataFrame:
+    """Turn ``start_in_file`` into ``start``: the ids of all documents before, by the counts in ``files``."""
+    before = Window.orderBy("in_file").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (
+        files.groupBy(F.col("file_no").alias("in_file"))
+        .agg(F.sum("n_tokens").alias("total"))
+        .select("in_file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
+    )
+    return (
+        documents.join(totals, F.col("file_no") == F.col("in_file"))
+        .withColumn("start", F.col("base") + F.col("start_in_file"))
+        .drop("file_no", "in_file", "base", "start_in_file")
+    )
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Read token files: doc_id, ids, n_tokens and ``start``, the ids of all documents before it.
 
@@ -92,23 +108,24 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     without touching the ids.
     """
     rows = spark.read.parquet(path)
-    before = Window.orderBy("in_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = (
-        rows.groupBy(F.col("file_no").alias("in_file"))
-        .agg(F.sum("n_tokens").alias("total"))
-        .select("in_file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    )
-    return rows.join(files, F.col("file_no") == F.col("in_file")).select(
-        "doc_id", "ids", "n_tokens", (F.col("base") + F.col("start_in_file")).alias("start")
-    )
+    return with_starts(rows, rows)
 
 
-def ids_crc32(ids: Column) -> Column:
-    """CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
+def read_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """Read token files: doc_id, n_tokens, ids_crc32 and ``start``, as in :func:`read_token_files`.
 
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        values, bounds = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
-        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.int64())
+    ``ids_crc32`` is the CRC-32 of a document's ids as little-endian unsigned
+    32-bit integers. The ids go no further than the task that reads them.
+    """
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("ids")
+            values, bounds = lists.values.to_numpy().astype("<u4", copy=False), lists.offsets.to_numpy()
+            sums = [zlib.crc32(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
 
-    return checksum(ids)
+    rows = spark.read.parquet(path)
+    slim = rows.select("doc_id", "n_tokens", "file_no", "start_in_file", "ids")
+    schema = StructType(slim.schema.fields[:-1]).add("ids_crc32", LongType())
+    return with_starts(slim.mapInArrow(check, schema), rows)

@@ -1,9 +1,11 @@
 import glob
+import zlib
+from array import array
 
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerflow.llm.token_files import read_token_files, write_token_files
+from ledgerflow.llm.token_files import read_checksums, read_token_files, write_token_files
 from ledgerflow.llm.tokens import WordEncoder, vocabulary_path
 
 
@@ -40,6 +42,8 @@ def test_files_read_back(spark, odd_docs, odd_rows, tokenizer, tmp_path, delta):
     for row in rows:
         assert (row.start, row.n_tokens) == (start, len(row.ids))
         start += row.n_tokens
+    sums = [(row.start, row.doc_id, row.n_tokens, zlib.crc32(array("I", row.ids).tobytes())) for row in rows]
+    assert sorted(map(tuple, read_checksums(spark, path).select("start", "doc_id", "n_tokens", "ids_crc32").collect())) == sums
     column = pq.ParquetFile(glob.glob(f"{path}/*.parquet")[0]).metadata.row_group(0).column(1)
     assert column.has_offset_index and any(("DELTA" if delta else "DICTIONARY") in name for name in column.encodings)
 
@@ -47,3 +51,4 @@ def test_files_read_back(spark, odd_docs, odd_rows, tokenizer, tmp_path, delta):
 def test_empty_table(spark, no_docs, tmp_path):
     write_token_files(no_docs, str(tmp_path / "none"), vocabulary_path(), 2)
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
+    assert read_checksums(spark, str(tmp_path / "none")).count() == 0
