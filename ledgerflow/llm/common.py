@@ -31,6 +31,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` as the struct ``doc`` with a number ``row`` each, written once.
+
+    Numbers made while reading depend on how the files are split, which can
+    change between two reads when executors come or go; stored ones stay.
+    """
+    return stored(df.select(F.struct(*df.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+
+
 def running_sum(df: DataFrame, group: str, order: str, step: Column, value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows before each row in its group.
 

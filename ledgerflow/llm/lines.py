@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import stored, word_count
+from ledgerflow.llm.common import numbered, stored, word_count
 
 # A line in at most so many documents pairs all of them; a more frequent one pairs each with the first.
 RARE_DOCUMENTS = 8
@@ -98,18 +98,18 @@ def align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def repeated_blocks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def repeated_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of lines to delete: row, start and end (line numbers from 0, end excluded).
 
-    ``row`` is monotonically_increasing_id() of ``docs``, which must be a table
-    read from files. Of two documents, that with the larger id is the later;
-    null ids come last, and equal ids follow the order of rows.
+    ``docs`` has row (a different number in each), doc_id and text. Of two
+    documents, that with the larger id is the later; null ids come last, and
+    equal ids follow the order of rows.
     """
-    lines = F.split(F.coalesce(F.col(text_column), F.lit("")), "\n", -1)
+    lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)
     rows = stored(
         docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            F.col(id_column).alias("doc_id"),
+            "row",
+            "doc_id",
             F.transform(lines, lambda line: F.xxhash64(line)).alias("lines"),
             F.transform(lines, word_count).alias("words"),
         ),
@@ -150,13 +150,12 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     one that consists of them becomes empty. See repeated_blocks for the order
     of documents.
     """
-    own = [F.col(c) for c in docs.columns if c != "line_dedup"]
+    rows = numbered(docs.select(*(F.col(c) for c in docs.columns if c != "line_dedup")))
     blocks = (
-        repeated_blocks(docs, id_column, text_column)
+        repeated_blocks(rows.select("row", F.col("doc")[id_column].alias("doc_id"), F.col("doc")[text_column].alias("text")))
         .groupBy("row")
         .agg(F.array_distinct(F.collect_list(F.struct("start", "end"))).alias("blocks"))
     )
-    rows = docs.select(F.struct(*own).alias("doc"), F.monotonically_increasing_id().alias("row"))
     text = F.col("doc")[text_column]
     lines = F.split(text, "\n", -1)
     kept = F.filter(

@@ -90,11 +90,13 @@ def mix_sources(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    row_column: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Mix the documents; returns (documents, blocks).
 
-    ``documents`` has a row for each input row: row (an identifier), doc_id,
-    source, size in words, source_size and target. ``blocks`` has what the mix
+    ``documents`` has a row for each input row: row (an identifier, taken from
+    ``row_column`` or made up when none is given), doc_id, source, size in
+    words, source_size and target. ``blocks`` has what the mix
     takes: slot, row, copy (from 0), first_word and n_words. No document is
     taken more than ``repeats`` times. Documents without words, null texts
     included, are never taken; null sources are one source. Repeated rows are
@@ -102,7 +104,7 @@ def mix_sources(
     """
     sized = stored(
         docs.select(
-            F.monotonically_increasing_id().alias("row"),
+            (F.col(row_column) if row_column else F.monotonically_increasing_id()).alias("row"),
             F.col(id_column).alias("doc_id"),
             F.col(source_column).alias("source"),
             word_count(F.col(text_column)).alias("size"),

@@ -134,9 +134,13 @@ def near_duplicates(
     max_bits: int = MAX_BITS,
     id_column: str = "doc_id",
     text_column: str = "text",
+    row_column: str | None = None,
 ) -> DataFrame:
     """One row per input row: row (an identifier), doc_id, fp, component_id, keeper.
 
+    ``row`` is taken from ``row_column``, a different whole number in each
+    row, or made up when none is given.
+
     Documents are linked when their fingerprints differ in at most
     ``max_bits`` bits; ``component_id`` is the smallest id that links reach,
     and ``keeper`` is true for one row of each component, that with the
@@ -147,7 +151,7 @@ def near_duplicates(
     """
     rows = stored(
         docs.select(
-            F.monotonically_increasing_id().alias("row"),
+            (F.col(row_column) if row_column else F.monotonically_increasing_id()).alias("row"),
             F.col(id_column).alias("doc_id"),
             fingerprint(F.col(text_column), shingle_words).alias("fp"),
         ),

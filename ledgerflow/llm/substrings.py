@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import stored
+from ledgerflow.llm.common import numbered, stored
 
 WINDOW_WORDS = 50
 EDGE_WORDS = 16
@@ -177,12 +177,10 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     joined by single spaces), n_words, n_removed. Windows are judged on the
     input. Null ids count as larger than any other; equal ids don't remove
     each other's words. Texts that are null or shorter than a window lose
-    nothing. ``docs`` must be a table read from files with whole-number ids.
+    nothing. Ids are whole numbers.
     """
     place = F.coalesce(F.col(id_column).cast("long"), F.lit(2**63 - 1)).alias("place")
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), place, F.col(text_column).alias("text")
-    )
+    rows = numbered(docs.select(F.col(id_column).alias("doc_id"), place, F.col(text_column).alias("text"))).select("row", "doc.*")
     # Copies of a whole text need no search: all their windows start in the first one.
     texts = stored(
         rows.select("row", "place", F.xxhash64("text").alias("hash"), F.crc32(F.col("text").cast("binary")).alias("check")),
