@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import lines, mixing, packing, quality, simhash
-from ledgerflow.llm.common import WORD_PATTERN, stored
+from ledgerflow.llm.common import WORD_PATTERN, numbered, stored
 from ledgerflow.llm.queries import PACKING_END_ID, SEQUENCE_IDS, documents
 from ledgerflow.llm.tokens import vocabulary_path
 
@@ -42,8 +42,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    keepers = simhash.near_duplicates(docs).filter("keeper").select("row")
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    rows = numbered(docs)
+    keepers = simhash.near_duplicates(rows.select("row", "doc.doc_id", "doc.text"), row_column="row").filter("keeper").select("row")
     return rows.join(keepers, "row").select("doc.*")
 
 
@@ -53,9 +53,9 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     A row per copy that the mix takes. The document at which a source reaches
     its target is cut there, its words joined by single spaces.
     """
-    sizes, blocks = mixing.mix_sources(docs)
+    rows = numbered(docs)
+    sizes, blocks = mixing.mix_sources(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), row_column="row")
     copies = blocks.groupBy("row", "copy").agg(F.sum("n_words").alias("taken")).join(sizes.select("row", "size"), "row")
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"))
     mixed = rows.join(copies, "row")
     whole = F.col("doc.text")
     words = F.slice(F.regexp_extract_all(whole, F.lit(WORD_PATTERN), 0), 1, F.col("taken").cast("int"))
