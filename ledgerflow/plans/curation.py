@@ -122,13 +122,30 @@ def curate_ledger_literal(
     return convert_currency(curated_columns(kept), rates)
 
 
+def counted_rows(consolidated: DataFrame) -> DataFrame:
+    """Each different row once, with the number of its ``copies``."""
+    return consolidated.groupBy(*CURATED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def surplus_copies_per_year(counted: DataFrame, years: Iterable[int] = CURATED_YEARS) -> DataFrame:
+    """The result of :func:`redundant_duplicates_per_year` from :func:`counted_rows`."""
+    surplus = (
+        counted.where(F.col("copies") > 1)
+        .groupBy("anio")
+        .agg(F.sum(F.col("copies") - 1).cast("bigint").alias("redundant_duplicates"))
+    )
+    return _per_year(surplus, years)
+
+
+def _per_year(counts: DataFrame, years: Iterable[int]) -> DataFrame:
+    grid = counts.sparkSession.createDataFrame([(int(y),) for y in sorted(set(years))], "anio int")
+    return grid.join(counts, "anio", "left").select("anio", "redundant_duplicates")
+
+
 def redundant_duplicates_per_year(
     consolidated: DataFrame,
     years: Iterable[int] = CURATED_YEARS,
     keys: Sequence[str] = CURATED_COLUMNS,
 ) -> DataFrame:
     """Surplus copies per year (NULL for a year without duplicates), one row per year."""
-    spark = consolidated.sparkSession
-    grid = spark.createDataFrame([(int(y),) for y in sorted(set(years))], "anio int")
-    counts = redundant_duplicates(consolidated, keys=keys, by=("anio",))
-    return grid.join(counts, "anio", "left").select("anio", "redundant_duplicates")
+    return _per_year(redundant_duplicates(consolidated, keys=keys, by=("anio",)), years)

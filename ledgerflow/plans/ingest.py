@@ -8,6 +8,7 @@ repeated and a lost executor does not force re-reading the archives.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from ledgerflow.sources.archives import (
     expand_archives,
     header_positions,
 )
-from ledgerflow.sources.tables import load_table
+from ledgerflow.sources.tables import append_table, create_table, load_table
 
 SOURCE_COLUMNS = ("response_id", "member", "line_no")
 
@@ -103,17 +104,21 @@ class StagingLoad:
 
 
 def _load(expansion: Expansion, by: str) -> StagingLoad:
+    """Bind and cast every line once; what follows reads the typed lines back,
+    and only the columns it needs."""
+    spark = expansion.rows.sparkSession
     lines = expansion.csv_lines
     data = lines.where(F.col("line_no") >= 1).select("response_id", "member", "line_no", "fields")
     if by == "name":
         headers = lines.where(F.col("line_no") == 0).select(
             "response_id", "member", F.col("fields").alias("header")
         )
-        positions = header_positions(headers).checkpoint(eager=True)
-        raw = bind_by_name(data, positions)
+        raw = bind_by_name(data, header_positions(headers))
     else:
         raw = bind_by_position(data)
-    typed = cast_staging(raw)
+    path = run_folder(spark, "typed_lines")
+    cast_staging(raw).write.parquet(path)
+    typed = spark.read.parquet(path)
     rejected = (
         typed.groupBy("response_id", "member")
         .agg(F.count_if("_bad").alias("_n_bad"), F.min(F.when(F.col("_bad"), F.col("line_no"))).alias("_first"))
@@ -185,6 +190,13 @@ def load_totals(load: StagingLoad) -> DataFrame:
     return found.unionByName(loaded).unionByName(rows)
 
 
+def write_audit(load: StagingLoad, target: str) -> DataFrame:
+    """Write ``target/audit`` and ``target/audit_totals``; return the audit as written."""
+    load_audit(load).write.parquet(f"{target}/audit")
+    load_totals(load).write.parquet(f"{target}/audit_totals")
+    return load.rows.sparkSession.read.parquet(f"{target}/audit")
+
+
 def header_layouts(expansion: Expansion) -> DataFrame:
     """CSV members grouped by their exact header line, with how they differ
     from the staging column order."""
@@ -242,8 +254,12 @@ def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landed response: bytes, members, CSV members, rows loaded, loaded flag."""
-    return load_audit(load_by_name(_responses(spark, data_dir)))
+    """Per landed response: bytes, members, CSV members, rows loaded, loaded flag.
+
+    Writes the audit and, beside it, the totals: CSV members found and loaded,
+    and rows loaded. Returns the audit as written.
+    """
+    return write_audit(load_by_name(_responses(spark, data_dir)), run_folder(spark, "load_audit"))
 
 
 def failed_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,8 +293,7 @@ def ingest_archives_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
         "response_id", F.lit(None).cast("string").alias("member"), F.col("error").alias("reason")
     ).unionByName(load.rejected_members)
     quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
-    load_audit(load).write.mode("overwrite").parquet(f"{target}/audit")
-    load_totals(load).write.mode("overwrite").parquet(f"{target}/audit_totals")
+    write_audit(load, target)
     failed_requests(responses).write.mode("overwrite").parquet(f"{target}/not_fetched")
     return spark.read.parquet(f"{target}/staging")
 
@@ -293,16 +308,20 @@ def staging_load_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{target}/staging")
 
 
-def append_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the rows loaded from landed downloads to a staging table that
-    starts as ``budget_lines``; returns the table after the append."""
-    target = run_folder(spark, "staging_append")
-    staging = load_table(spark, data_dir, "budget_lines").select(*STAGING_COLUMNS)
-    staging.write.mode("overwrite").parquet(target)
-    loaded = load_by_name(_responses(spark, data_dir)).rows
-    loaded.select(*STAGING_COLUMNS).write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+def append_to_staging(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Append the rows loaded from landed downloads to the staging table ``table``.
 
+    Without a name, a new table that starts as ``budget_lines`` is made first.
+    Every run appends the same rows once more. Returns the table after the append.
+    """
+    if table is None:
+        table = f"ledgerflow_staging_{uuid.uuid4().hex[:12]}"
+        start = load_table(spark, data_dir, "budget_lines").select(*STAGING_COLUMNS)
+        create_table(spark, table, start.schema, location=run_folder(spark, "staging_append"))
+        append_table(start, table)
+    loaded = load_by_name(_responses(spark, data_dir)).rows
+    append_table(loaded.select(*spark.table(table).columns), table)
+    return spark.table(table)
 
 
 # DuckDB statement over the landed tables stating what failed_downloads returns.

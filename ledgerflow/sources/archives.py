@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow._shipping import ship_by_value
+from ledgerflow.operators.joins import join_checked
 from ledgerflow.schemas import STAGING_COLUMNS, STAGING_TYPES
 
 EXPANDED_SCHEMA = T.StructType(
@@ -174,7 +175,7 @@ def bind_by_name(lines: DataFrame, positions: DataFrame) -> DataFrame:
     comes from :func:`header_positions`. A staging column absent from the
     header is NULL, and so is an empty field.
     """
-    joined = lines.join(positions, ["response_id", "member"], "inner")
+    joined = join_checked(lines, positions, ["response_id", "member"], "inner")
     raw = {}
     for k, c in enumerate(STAGING_COLUMNS):
         value = F.get(F.col("fields"), F.col("positions")[k] - 1)

@@ -1,18 +1,20 @@
-"""Partition-level rebuilds leave other years alone and reruns change nothing."""
+"""Rebuilds leave other years alone, and refreshes survive failures and reruns."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import curation, publish
+from ledgerflow.plans.ingest import append_to_staging, load_by_name
 from ledgerflow.plans.jobs import monthly_rates, staging_rows
-from ledgerflow.schemas import USD_LEDGER_COLUMNS
-from ledgerflow.sources.tables import load_table, register_partitioned_table
+from ledgerflow.schemas import CURATED_YEARS, STAGING_COLUMNS, USD_LEDGER_COLUMNS
+from ledgerflow.sources.tables import create_table, load_table, register_partitioned_table
 
 
 def _rows(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
-def test_rebuild_one_year_and_refresh_twice(spark, sf001, tmp_path):
+def test_rebuild_one_year_alone(spark, sf001, tmp_path):
     target = str(tmp_path / "curated")
     staging = staging_rows(spark, sf001)
     rates = monthly_rates(spark, sf001)
@@ -24,14 +26,54 @@ def test_rebuild_one_year_and_refresh_twice(spark, sf001, tmp_path):
     assert _rows(rebuilt) == _rows(want)
     assert _rows(spark.table(table).where("anio <> 2021").select(*USD_LEDGER_COLUMNS)) == before
 
-    log = str(tmp_path / "loaded")
-    spark.createDataFrame([], "response_id bigint").write.parquet(log)
+
+def test_surplus_copies_come_from_the_counted_rows(spark, sf001, tmp_path):
+    staging = staging_rows(spark, sf001)
+    publish.publish_curated_ledger(spark, staging, monthly_rates(spark, sf001), str(tmp_path))
+    want = curation.redundant_duplicates_per_year(curation.consolidated_rows(staging))
+    assert _rows(spark.read.parquet(str(tmp_path / "redundant_duplicates"))) == _rows(want)
+
+
+@pytest.mark.parametrize("failing", ["rebuild_years", "replace_partition", "_log"])
+def test_a_refresh_that_failed_is_repeated_whole(spark, sf001, tmp_path, monkeypatch, failing):
+    staging = staging_rows(spark, sf001)
+    rates = monthly_rates(spark, sf001)
+    published = publish.publish_curated_ledger(spark, staging, rates, str(tmp_path / "curated"))
+    table = register_partitioned_table(spark, str(tmp_path / "curated" / "ledger"), publish._ledger_schema(published), "anio")
     responses = load_table(spark, sf001, "download_responses")
-    first = _rows(publish.refresh_years(spark, staging, responses, rates, table, str(tmp_path / "appended"), log))
-    assert first
+    log = str(tmp_path / "loaded")
+    spark.createDataFrame([], "folder string").write.parquet(log)
+
+    def refresh():
+        return publish.refresh_years(spark, staging, responses, rates, table, str(tmp_path / "appended"), log)
+
+    def fail(*_args, **_kwargs):
+        raise OSError("lost")
+
+    rebuild = publish.rebuild_years
+    with monkeypatch.context() as broken:
+        if failing == "_log":  # the years are rebuilt, but the log is never written
+            broken.setattr(publish, "rebuild_years", lambda *args: (rebuild(*args), fail()))
+        else:
+            broken.setattr(publish, failing, fail)
+        with pytest.raises(OSError):
+            refresh()
+    loaded = load_by_name(responses).rows.select(*STAGING_COLUMNS)
+    years = [row.anio for row in loaded.where(F.col("anio").isin(list(CURATED_YEARS))).select("anio").distinct().collect()]
+    whole = curation.curate_ledger(staging.select(*STAGING_COLUMNS).unionByName(loaded), rates).select(*USD_LEDGER_COLUMNS)
+    want = _rows(whole.where(F.col("anio").isin(years)))
+    assert want and _rows(refresh()) == want
     snapshot = _rows(spark.table(table).select(*USD_LEDGER_COLUMNS))
-    second = publish.refresh_years(spark, staging, responses, rates, table, str(tmp_path / "appended"), log)
-    assert second.count() == 0
+    assert refresh().count() == 0
     assert _rows(spark.table(table).select(*USD_LEDGER_COLUMNS)) == snapshot
-    logged = [r.response_id for r in spark.read.parquet(log).collect()]
-    assert sorted(logged) == sorted(r.response_id for r in responses.where(F.col("status") == 200).collect())
+    (folder,) = [row.folder for row in spark.read.parquet(log).collect()]
+    assert spark.read.parquet(f"{folder}/rows").count() == loaded.count()
+
+
+def test_appending_twice_to_one_staging_table(spark, sf001):
+    start = load_table(spark, sf001, "budget_lines").count()
+    added = load_by_name(load_table(spark, sf001, "download_responses")).rows.count()
+    create_table(spark, "given_staging", load_table(spark, sf001, "budget_lines").select(*STAGING_COLUMNS).schema)
+    assert append_to_staging(spark, sf001, "given_staging").count() == added > 0
+    assert append_to_staging(spark, sf001, "given_staging").count() == 2 * added
+    assert append_to_staging(spark, sf001).count() == start + added
