@@ -213,7 +213,7 @@ def monthly_execution_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def execution_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and programme: current budget, executed amount and ratio."""
-    return reports.execution_by(curated_ledger(spark, data_dir), "descripcionPrograma")
+    return reports.execution_by(distinct_curated_rows(spark, data_dir), "descripcionPrograma")
 
 
 def usd_spend_by_object_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +228,7 @@ def top_programs_by_executed_usd(spark: SparkSession, data_dir: str) -> DataFram
 
 def funding_source_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, each funding source's executed amount and share."""
-    return reports.executed_share(curated_ledger(spark, data_dir), "descripcionFuenteFinanciamiento")
+    return reports.executed_share(distinct_curated_rows(spark, data_dir), "descripcionFuenteFinanciamiento")
 
 
 def department_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,17 +238,17 @@ def department_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_payments_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and unit: executed but not yet paid."""
-    return reports.pending_payments(curated_ledger(spark, data_dir), "descripcionUnidadResponsable")
+    return reports.pending_payments(distinct_curated_rows(spark, data_dir), "descripcionUnidadResponsable")
 
 
 def budget_modification_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and unit: current minus initially approved budget."""
-    return reports.budget_modification(curated_ledger(spark, data_dir), "descripcionUnidadResponsable")
+    return reports.budget_modification(distinct_curated_rows(spark, data_dir), "descripcionUnidadResponsable")
 
 
 def execution_change_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per programme and month: executed amount and change from the previous month."""
-    return reports.month_over_month(curated_ledger(spark, data_dir), "descripcionPrograma")
+    return reports.month_over_month(distinct_curated_rows(spark, data_dir), "descripcionPrograma")
 
 
 def object_of_expense_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +258,7 @@ def object_of_expense_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_share_within_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, each responsible unit's share of the executed amount."""
-    return reports.executed_share(curated_ledger(spark, data_dir), "descripcionUnidadResponsable")
+    return reports.executed_share(distinct_curated_rows(spark, data_dir), "descripcionUnidadResponsable")
 
 
 def approx_executed_quantiles_by_group(spark: SparkSession, data_dir: str) -> DataFrame:

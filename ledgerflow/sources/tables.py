@@ -104,18 +104,3 @@ def replace_partition(
         )
     finally:
         spark.catalog.dropTempView(view)
-
-
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "anio") -> None:
-    """Write ``df`` as a Parquet folder partitioned by ``partition_col``.
-
-    A rebalance hint clusters rows by the partition column so each task
-    writes few files, while adaptive execution splits a year that holds far
-    more rows than the others instead of sending it to one task.
-    """
-    (
-        df.hint("rebalance", partition_col)
-        .write.mode("overwrite")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )

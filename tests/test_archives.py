@@ -4,7 +4,7 @@ import datetime as dt
 import io
 import zipfile
 
-from ledgerflow.plans.ingest import expand, load_by_name, load_by_position
+from ledgerflow.plans.ingest import expand, load_by_name, load_by_position, write_audit
 from ledgerflow.schemas import STAGING_COLUMNS
 
 
@@ -27,7 +27,7 @@ def _responses(spark, contents):
     return spark.createDataFrame(rows, "response_id bigint, url string, status int, fetched_at timestamp_ntz, content binary")
 
 
-def test_members_quarantine_and_header_binding(spark):
+def test_members_quarantine_and_header_binding(spark, tmp_path):
     cols = list(STAGING_COLUMNS)
     row = {c: "" for c in cols}
     row.update(anio="2019", mes="1", descripcionEntidad='"x, ""y"""', montoEjecutado="10", fechaCorte="2019-02-01")
@@ -48,6 +48,10 @@ def test_members_quarantine_and_header_binding(spark):
     assert rows[0].descripcionEntidad == 'x, "y"'
     assert rows[0].fechaCorte == dt.date(2019, 2, 1)
     assert [r.member for r in load.rejected_members.collect()] == ["e.csv"]
+    audit = write_audit(load, str(tmp_path)).orderBy("response_id").select("response_id", "n_members", "n_csv", "n_rows", "loaded")
+    assert list(map(tuple, audit.collect())) == [(1, 5, 3, 2, False), (2, 0, 0, 0, False), (4, 0, 0, 0, False)]
+    totals = dict(map(tuple, spark.read.parquet(str(tmp_path / "audit_totals")).collect()))
+    assert totals == {"csv_members_found": 3, "csv_members_loaded": 2, "rows_loaded": 2}
     by_position = load_by_position(responses).rows.collect()
     assert sorted(r.member for r in by_position) == ["a.csv", "d.csv"]
     swapped_row = [r for r in by_position if r.member == "d.csv"][0]
