@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import join_checked
+from ledgerflow.plans.manifest import manifest_of
 from ledgerflow.schemas import STAGING_COLUMNS
 from ledgerflow.session import checkpoint_root, run_folder
 from ledgerflow.sources.archives import (
@@ -233,6 +234,38 @@ def failed_requests(responses: DataFrame) -> DataFrame:
     )
 
 
+def archive_states(manifest: DataFrame, requests: DataFrame, responses: DataFrame, audit: DataFrame) -> DataFrame:
+    """One row per archive URL of the manifest with what became of it.
+
+    ``requests`` names the manifest URL behind each response. An archive is
+    ``loaded`` when a response loaded completely with at least one row, else
+    ``incomplete`` when one had status 200, else ``failed`` when there was any
+    response, else ``missing``.
+    """
+    complete = audit.select("response_id", (F.col("loaded") & (F.col("n_rows") > 0)).alias("complete"))
+    answers = (
+        responses.select("response_id", "status", "fetched_at")
+        .join(requests.where(F.col("manifest_url").isNotNull()), "response_id")
+        .join(complete, "response_id", "left")
+        .groupBy(F.col("manifest_url").alias("url"))
+        .agg(
+            F.count(F.lit(1)).alias("n_responses"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.bool_or("complete").alias("complete"),
+            F.bool_or(F.col("status") == 200).alias("answered"),
+        )
+    )
+    state = (
+        F.when(F.col("complete"), "loaded")
+        .when(F.col("answered"), "incomplete")
+        .when(F.col("n_responses").isNotNull(), "failed")
+        .otherwise("missing")
+    )
+    return manifest.select("url", "file_name").distinct().join(answers, "url", "left").select(
+        "url", "file_name", F.coalesce("n_responses", F.lit(0)).cast("bigint").alias("n_responses"), "last_fetched_at", state.alias("state")
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -267,6 +300,23 @@ def failed_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed_requests(_responses(spark, data_dir))
 
 
+def download_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the download manifest against what landed.
+
+    Writes the state of each archive and, beside it, the totals: archives in
+    the manifest and archives loaded. Returns the states as written.
+    """
+    target = run_folder(spark, "download_completeness")
+    audit = write_audit(load_by_name(_responses(spark, data_dir)), target)
+    requests = load_table(spark, data_dir, "download_requests")
+    archive_states(manifest_of(spark, data_dir), requests, _responses(spark, data_dir), audit).write.parquet(f"{target}/archives")
+    states = spark.read.parquet(f"{target}/archives")
+    states.agg(
+        F.count(F.lit(1)).alias("archives_in_manifest"), F.count_if(F.col("state") == "loaded").alias("archives_loaded")
+    ).write.parquet(f"{target}/totals")
+    return states
+
+
 def csv_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed CSV members grouped by header layout."""
     return header_layouts(expand(_responses(spark, data_dir)))

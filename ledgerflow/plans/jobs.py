@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import quality, reports, snapshots
+from ledgerflow.operators import quality, reports, snapshots, versions
 from ledgerflow.operators.ledger import (
     distinct_rows,
     duplicate_groups,
@@ -61,6 +61,23 @@ def monthly_rates(spark: SparkSession, data_dir: str, years=RATE_YEARS) -> DataF
     ).checkpoint(eager=True)
 
 
+def rate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months for which the loaded rate files (``rate_lines``) state different rates."""
+    return versions.rate_conflicts(load_table(spark, data_dir, "rate_lines"))
+
+
+# States what rate_conflicts returns.
+RATE_CONFLICTS_SQL = """
+SELECT anio, mes, count(DISTINCT compra) AS n_rates, min(compra) AS least_compra, max(compra) AS greatest_compra,
+       first(compra ORDER BY loaded_at DESC, line_id DESC) AS latest_compra,
+       list_sort(list(DISTINCT file_name)) AS file_names
+FROM rate_lines
+WHERE anio IS NOT NULL AND mes IS NOT NULL AND compra IS NOT NULL AND NOT isnan(compra)
+GROUP BY anio, mes
+HAVING count(DISTINCT compra) > 1
+"""
+
+
 def calendar_available_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days each saved calendar month offers a quote for."""
     return rate_plans.offered_days(load_table(spark, data_dir, "calendar_pages"))

@@ -105,6 +105,10 @@ DROPPED_COLUMNS = tuple(
 ) + ("mesCorte", "anioCorte")
 CURATED_COLUMNS = tuple(c for c in STAGING_COLUMNS if c not in DROPPED_COLUMNS)
 
+# Labels that identify a curated line within its month. The institution's own
+# label is left out: only its spelling varies.
+LINE_LABEL_COLUMNS = tuple(c for c in CURATED_COLUMNS if STAGING_TYPES[c] == "string" and c != "descripcionEntidad")
+
 # The 30-column duplicate audit key: the curated columns without
 # subgrupoObjetoGasto, so rows differing only there count as copies.
 AUDIT_KEY_COLUMNS = tuple(c for c in CURATED_COLUMNS if c != "subgrupoObjetoGasto")

@@ -5,7 +5,7 @@ import pytest
 
 from ledgerflow.plans import ingest, jobs
 
-TABLES = ["budget_lines", "download_responses", "listing_pages", "calendar_pages", "quote_pages"]
+TABLES = ["budget_lines", "download_responses", "listing_pages", "calendar_pages", "quote_pages", "rate_lines"]
 
 CASES = [
     (jobs.entity_rows, jobs.ENTITY_ROWS_SQL),
@@ -35,6 +35,7 @@ CASES = [
     (jobs.budget_modification_by_unit, jobs.BUDGET_MODIFICATION_BY_UNIT_SQL),
     (jobs.execution_change_month_over_month, jobs.EXECUTION_CHANGE_MONTH_OVER_MONTH_SQL),
     (jobs.varchar_overflow_audit, jobs.VARCHAR_OVERFLOW_AUDIT_SQL),
+    (jobs.rate_conflicts, jobs.RATE_CONFLICTS_SQL),
 ]
 
 
