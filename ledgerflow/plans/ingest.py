@@ -74,8 +74,9 @@ class Expansion:
         return join_checked(lines, self.unreadable.select("response_id"), ["response_id"], "left_anti")
 
 
-def expand(responses: DataFrame) -> Expansion:
-    """Expand the status-200 responses once and checkpoint the result."""
+def expand(responses: DataFrame, read: str = "lines") -> Expansion:
+    """Expand the status-200 responses once and checkpoint the result; ``read``
+    is how far archives are read (see :func:`expand_archives`)."""
     ok = fetched_ok(responses)
     spark = responses.sparkSession
     checkpoint_root(spark)
@@ -85,15 +86,17 @@ def expand(responses: DataFrame) -> Expansion:
         # every slot expands some. Large tables already have enough splits and
         # are not shuffled.
         ok = ok.repartition(slots, "response_id")
-    # One archive per Arrow batch, so a batch never holds many large bodies;
-    # the setting only needs to hold while the expansion runs.
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "1")
+    # One archive per Parquet and Arrow batch, so a batch never holds many large
+    # bodies; the settings only need to hold while the expansion runs.
+    keys = ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")
+    previous = {key: spark.conf.get(key) for key in keys}
     try:
-        rows = expand_archives(ok).checkpoint(eager=True)
+        for key in keys:
+            spark.conf.set(key, "1")
+        rows = expand_archives(ok, read).checkpoint(eager=True)
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
     return Expansion(ok.drop("content"), rows)
 
 
@@ -275,12 +278,12 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of every landed ZIP with its size and whether it loads as CSV."""
-    return expand(_responses(spark, data_dir)).members
+    return expand(_responses(spark, data_dir), read="directory").members
 
 
 def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status-200 responses whose archive cannot be read, with the reason."""
-    exp = expand(_responses(spark, data_dir))
+    exp = expand(_responses(spark, data_dir), read="bytes")
     return exp.unreadable.join(exp.responses.select("response_id", "url", "fetched_at"), "response_id").select(
         "response_id", "url", "fetched_at", F.col("error").alias("reason")
     )

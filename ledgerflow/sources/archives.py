@@ -98,7 +98,7 @@ def _drain(fh) -> None:
         pass
 
 
-def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _expand(batches: Iterator[pd.DataFrame], read: str) -> Iterator[pd.DataFrame]:
     out = _Rows()
     for pdf in batches:
         for rid, content in zip(pdf["response_id"], pdf["content"]):
@@ -116,9 +116,11 @@ def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             error = None
             for info in infos:
                 out.add(response_id=rid, kind="member", member=info.filename, size=info.file_size, archive_bytes=size)
+                if read == "directory":
+                    continue
                 try:
                     with archive.open(info) as fh:
-                        if is_csv_member(info.filename):
+                        if read == "lines" and is_csv_member(info.filename):
                             yield from _read_csv_member(fh, rid, info.filename, out)
                         else:
                             _drain(fh)
@@ -133,13 +135,17 @@ def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out.flush()
 
 
-def expand_archives(responses: DataFrame) -> DataFrame:
+def expand_archives(responses: DataFrame, read: str = "lines") -> DataFrame:
     """Every member and every CSV record of the given responses' ZIP content.
 
+    ``read`` says how far archives are read: ``lines`` parses CSV members,
+    ``bytes`` only decompresses every member to find damaged ones, and
+    ``directory`` lists the members without reading them.
+
     Rows by ``kind``:
 
     * ``archive``: one per response; ``error`` is NULL when the archive
-      opened and every member decompressed, else the reason.
+      opened and every member that was read decompressed, else the reason.
     * ``member``: one per member of an archive that opened: name, stated
       uncompressed ``size``.
     * ``line``: one per CSV record of a ``.csv`` member; ``line_no`` 0 is
@@ -150,7 +156,9 @@ def expand_archives(responses: DataFrame) -> DataFrame:
     responses per Arrow batch (``spark.sql.execution.arrow.maxRecordsPerBatch``)
     so large archives do not pile up in one batch.
     """
-    return responses.select("response_id", "content").mapInPandas(_expand, EXPANDED_SCHEMA)
+    return responses.select("response_id", "content").mapInPandas(
+        lambda batches: _expand(batches, read), EXPANDED_SCHEMA
+    )
 
 
 def _typed(value: Column, kind: str) -> Column:

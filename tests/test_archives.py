@@ -64,3 +64,19 @@ def test_a_field_of_any_length_loads(spark):
     load = load_by_name(_responses(spark, [(200, _zip({"long.csv": member, "short.csv": member}))]))
     assert [len(r.descripcionEntidad) for r in load.rows.collect()] == [200_000, 200_000]
     assert load.expansion.unreadable.count() == 0
+
+
+def test_archives_read_only_as_far_as_needed(spark):
+    whole = _zip({"a.csv": b"anio\n2019\n", "b.txt": b"note"})
+    with zipfile.ZipFile(io.BytesIO(whole)) as z:
+        start = z.getinfo("a.csv").header_offset + 30 + len("a.csv")
+    # Deliberately damaged for the test: the first member's data no longer decompresses to its checksum.
+    damaged = whole[:start] + bytes(b ^ 0xFF for b in whole[start : start + 4]) + whole[start + 4 :]
+    responses = _responses(spark, [(200, whole), (200, damaged), (200, b"not a zip")])
+    found = {read: expand(responses, read) for read in ("lines", "bytes", "directory")}
+    members = {read: sorted(map(tuple, exp.members.collect())) for read, exp in found.items()}
+    assert len(members["lines"]) == 4 and members["lines"] == members["bytes"] == members["directory"]
+    bad = {read: sorted(map(tuple, exp.unreadable.collect())) for read, exp in found.items()}
+    assert [r[0] for r in bad["lines"]] == [2, 3] and bad["lines"] == bad["bytes"]
+    assert [r[0] for r in bad["directory"]] == [3]
+    assert {read: exp.rows.where("kind = 'line'").isEmpty() for read, exp in found.items()} == {"lines": False, "bytes": True, "directory": True}
