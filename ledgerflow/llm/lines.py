@@ -1,9 +1,10 @@
 """Line deduplication by pairwise alignment.
 
-Documents that share lines are found through the hashes of those lines: a rare
-line leads to every document that holds it, a frequent one to the first. Each
-pair is aligned with patience diff, and blocks of lines that both documents
-have in the same order are deleted from the later one.
+Lines are compared by their hashes. A line that many documents hold stays only
+in the first of them, however short it is. A rarer line leads to every pair of
+documents that hold it; each pair is aligned with patience diff, and blocks of
+lines that both documents have in the same order are deleted from the later one
+if they are long enough not to match by chance.
 """
 
 from __future__ import annotations
@@ -11,16 +12,25 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import numbered, stored, word_count
 
 # A line in at most so many documents pairs all of them; a more frequent one pairs each with the first.
 RARE_DOCUMENTS = 8
-# Aligned blocks with fewer words stay: short phrases repeat in unrelated texts.
+# Aligned blocks with fewer words stay, but for frequent lines: short phrases repeat in unrelated texts.
 BLOCK_WORDS = 10
+# Scripts without spaces: two Chinese or Japanese characters make about a word, and four of Thai, Lao, Tibetan, Burmese or Khmer.
+UNSPACED_WORD = r"[\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]{2}|[\u0E00-\u109F\u1780-\u17FF]{4}"
+
+
+def words_of_line(line: Column) -> Column:
+    """Number of words of a line, estimated from its characters where a script has no spaces."""
+    unspaced = F.when(F.octet_length(line) > F.length(line), F.regexp_count(line, F.lit(UNSPACED_WORD))).otherwise(0)
+    return word_count(line) + unspaced
 
 
 def increasing(positions: list[int]) -> list[int]:
@@ -98,8 +108,27 @@ def align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def repeated_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of lines to delete: row, start and end (line numbers from 0, end excluded).
+def mark_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document, whether each line goes: frequent lines, wordless lines between two of them, and aligned blocks."""
+    for batch in batches:
+        marks = []
+        for lines, words, frequent, blocks in zip(*(batch.column(c).to_pylist() for c in ("lines", "words", "frequent", "blocks")), strict=True):
+            gone, frequent = np.zeros(len(lines), bool), set(frequent)
+            last = -1
+            for i, (line, n_words) in enumerate(zip(lines, words, strict=True)):
+                if line in frequent:
+                    gone[i if last < 0 else last + 1 : i + 1] = True
+                    last = i
+                elif n_words:
+                    last = -1
+            for block in blocks:
+                gone[block["start"] : block["end"]] = True
+            marks.append(gone)
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(marks, pa.list_(pa.bool_()))], names=["row", "gone"])
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """The documents that lose lines: row and ``gone``, which tells for each line whether it is deleted.
 
     ``docs`` has row (a different number in each), doc_id and text. Of two
     documents, that with the larger id is the later; null ids come last, and
@@ -111,7 +140,7 @@ def repeated_blocks(docs: DataFrame) -> DataFrame:
             "row",
             "doc_id",
             F.transform(lines, lambda line: F.xxhash64(line)).alias("lines"),
-            F.transform(lines, word_count).alias("words"),
+            F.transform(lines, words_of_line).alias("words"),
         ),
         "lines",
     )
@@ -123,6 +152,7 @@ def repeated_blocks(docs: DataFrame) -> DataFrame:
     shared = stored(holders.filter("holders > 1"), "lines")
     known = stored(held.join(shared, "line"), "lines")
     frequent = known.filter((F.col("holders") > RARE_DOCUMENTS) & (F.col("first") != F.col("place")))
+    nowhere = F.lit(None).cast("struct<start: int, end: int>")
     rare = known.filter(F.col("holders") <= RARE_DOCUMENTS).select("line", "place")
     partner = rare.select(F.col("line").alias("same_line"), F.col("place").alias("first"))
     pairs = (
@@ -133,40 +163,42 @@ def repeated_blocks(docs: DataFrame) -> DataFrame:
     )
     before = rows.select(F.col("row").alias("earlier"), F.col("lines").alias("earlier_lines"))
     after = rows.select(F.col("row").alias("later"), F.col("lines").alias("later_lines"), "words")
-    return (
+    aligned = (
         pairs.join(before, "earlier")
         .join(after, "later")
         .select("later", "earlier_lines", "later_lines", "words")
         .mapInArrow(align_pairs, "row long, start int, end int")
     )
+    return (
+        frequent.select("place.row", "line", nowhere.alias("block"))
+        .unionByName(aligned.select("row", F.lit(None).cast("long").alias("line"), F.struct("start", "end").alias("block")))
+        .groupBy("row")
+        .agg(F.collect_list("line").alias("frequent"), F.collect_set("block").alias("blocks"))
+        .join(rows.select("row", "lines", "words"), "row")
+        .mapInArrow(mark_lines, "row long, gone array<boolean>")
+    )
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Delete from each document the blocks of lines it has from earlier ones.
+    """Delete from each document the frequent lines and the blocks of lines that earlier ones hold.
 
     Returns all columns of ``docs`` with the text shortened, plus a struct
     ``line_dedup`` (n_lines, n_removed) that replaces a column of that name. A
-    text without such a block, a null text included, stays exactly as it was;
-    one that consists of them becomes empty. See repeated_blocks for the order
+    text without such lines, a null text included, stays exactly as it was;
+    one that consists of them becomes empty. See repeated_lines for the order
     of documents.
     """
     rows = numbered(docs.select(*(F.col(c) for c in docs.columns if c != "line_dedup")))
-    blocks = (
-        repeated_blocks(rows.select("row", F.col("doc")[id_column].alias("doc_id"), F.col("doc")[text_column].alias("text")))
-        .groupBy("row")
-        .agg(F.array_distinct(F.collect_list(F.struct("start", "end"))).alias("blocks"))
-    )
+    repeated = repeated_lines(rows.select("row", F.col("doc")[id_column].alias("doc_id"), F.col("doc")[text_column].alias("text")))
     text = F.col("doc")[text_column]
     lines = F.split(text, "\n", -1)
-    kept = F.filter(
-        lines, lambda _, i: ~F.exists("blocks", lambda block: (i >= block["start"]) & (i < block["end"]))
-    )
+    kept = F.filter(lines, lambda _, i: ~F.get("gone", i))
     return (
-        rows.join(blocks, "row", "left")
-        .withColumn("kept", F.when(F.col("blocks").isNotNull(), kept))
+        rows.join(repeated, "row", "left")
+        .withColumn("kept", F.when(F.col("gone").isNotNull(), kept))
         .select(
             *(
-                F.when(F.col("blocks").isNull(), text).otherwise(F.array_join("kept", "\n")).alias(c)
+                F.when(F.col("gone").isNull(), text).otherwise(F.array_join("kept", "\n")).alias(c)
                 if c == text_column
                 else F.col("doc")[c].alias(c)
                 for c in docs.columns
@@ -174,7 +206,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
             ),
             F.struct(
                 F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-                F.when(F.col("blocks").isNull(), 0).otherwise(F.size(lines) - F.size("kept")).alias("n_removed"),
+                F.when(F.col("gone").isNull(), 0).otherwise(F.size(lines) - F.size("kept")).alias("n_removed"),
             ).alias("line_dedup"),
         )
     )

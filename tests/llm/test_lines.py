@@ -26,6 +26,21 @@ def test_short_shared_lines_stay(spark, tmp_path):
     assert {tuple(r)[:2] for r in remove_repeated_lines(spark.read.parquet(str(tmp_path / "docs"))).collect()} == set(rows)
 
 
+def test_frequent_short_lines_stay_only_in_the_first_document(spark, tmp_path):
+    rows = [(i, f"text {i}\nread more\n\nshare this\nend {i}\nread more") for i in range(12)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    found = {r.doc_id: r.text for r in remove_repeated_lines(spark.read.parquet(str(tmp_path / "docs"))).collect()}
+    assert found == {0: rows[0][1]} | {i: f"text {i}\nend {i}" for i in range(1, 12)}
+
+
+def test_long_shared_lines_without_spaces_go(spark, tmp_path):
+    shared = "".join(chr(0x4E00 + 7 * i) for i in range(40))  # made-up text of Chinese characters
+    rows = [(1, f"first\n{shared}"), (2, f"{shared}\nsecond")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    found = {r.doc_id: r.text for r in remove_repeated_lines(spark.read.parquet(str(tmp_path / "docs"))).collect()}
+    assert found == {1: rows[0][1], 2: "second"}
+
+
 def test_odd_rows(odd_docs, odd_rows, no_docs):
     found = remove_repeated_lines(odd_docs)
     assert found.columns == [*odd_docs.columns, "line_dedup"]
