@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import numbered, stored, word_count
 
-# A line in at most so many documents pairs all of them; a more frequent one pairs each with the first.
+# A line in at most so many documents pairs all of them; a more frequent one stays only in the first.
+# So a shared block goes whole: by a pair if one of its lines is rare, and line by line if none is.
 RARE_DOCUMENTS = 8
 # Aligned blocks with fewer words stay, but for frequent lines: short phrases repeat in unrelated texts.
 BLOCK_WORDS = 10
@@ -156,8 +157,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rare = known.filter(F.col("holders") <= RARE_DOCUMENTS).select("line", "place")
     partner = rare.select(F.col("line").alias("same_line"), F.col("place").alias("first"))
     pairs = (
-        frequent.select("first", "place")
-        .unionByName(rare.join(partner, (F.col("line") == F.col("same_line")) & (F.col("first") < F.col("place"))).select("first", "place"))
+        rare.join(partner, (F.col("line") == F.col("same_line")) & (F.col("first") < F.col("place")))
         .select(F.col("first.row").alias("earlier"), F.col("place.row").alias("later"))
         .distinct()
     )

@@ -33,6 +33,15 @@ def test_frequent_short_lines_stay_only_in_the_first_document(spark, tmp_path):
     assert found == {0: rows[0][1]} | {i: f"text {i}\nend {i}" for i in range(1, 12)}
 
 
+def test_frequent_blocks_go_whole_when_their_lines_start_in_different_documents(spark, tmp_path):
+    one, two = "a line of five words", "another line of five words"
+    rows = [(0, f"{one}\nfirst"), (1, f"{two}\nsecond"), *((i, f"own {i}\n{one}\n{two}\nclose {i}") for i in range(2, 14))]
+    rows += [(20, f"{one}\nrare line\n{two}\nx"), (21, f"y\n{one}\nrare line\n{two}")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    found = {r.doc_id: r.text for r in remove_repeated_lines(spark.read.parquet(str(tmp_path / "docs"))).collect()}
+    assert found == dict(rows[:2]) | {i: f"own {i}\nclose {i}" for i in range(2, 14)} | {20: "rare line\nx", 21: "y"}
+
+
 def test_long_shared_lines_without_spaces_go(spark, tmp_path):
     shared = "".join(chr(0x4E00 + 7 * i) for i in range(40))  # made-up text of Chinese characters
     rows = [(1, f"first\n{shared}"), (2, f"{shared}\nsecond")]
