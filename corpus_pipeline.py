@@ -64,7 +64,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the mix into sequences of at most 4096 token ids; one row per piece with its place."""
+    """Pack the mix into sequences of at most 4096 token ids; one row per piece with its ids and place."""
     return packing.pack(packing.cut_into_pieces(docs, vocabulary_path(), PACKING_END_ID, SEQUENCE_IDS), SEQUENCE_IDS)
 
 

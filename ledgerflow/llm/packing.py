@@ -10,7 +10,6 @@ is kept only where it saves a sequence.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -35,7 +34,7 @@ def cut_into_pieces(
     """Encode every document, append ``end_id`` and cut those above ``capacity`` ids.
 
     One row per piece: doc_id, piece (from 0), start (ids of the document
-    before it), length and the CRC-32 of its ids as little-endian unsigned
+    before it), length and ``ids``, its token ids as little-endian unsigned
     32-bit integers. A null or empty text is one piece holding the end id.
     """
     shared = broadcast_vocabulary(docs.sparkSession, vocabulary)
@@ -55,12 +54,12 @@ def cut_into_pieces(
                         pa.array([i // size for _, i, _ in rows], pa.int32()),
                         pa.array([i // 4 for _, i, _ in rows], pa.int64()),
                         pa.array([len(ids) // 4 for _, _, ids in rows], pa.int64()),
-                        pa.array([zlib.crc32(ids) for _, _, ids in rows], pa.int64()),
+                        pa.array([ids for _, _, ids in rows], pa.binary()),
                     ],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"],
+                    names=["doc_id", "piece", "start", "length", "ids"],
                 )
 
-    schema = f"doc_id {docs.schema[id_column].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
+    schema = f"doc_id {docs.schema[id_column].dataType.simpleString()}, piece int, start long, length long, ids binary"
     return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(cut, schema)
 
 
@@ -117,7 +116,8 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
     Returns all columns of ``pieces`` plus ``sequence_id`` and ``offset``;
     columns of these names in the input are replaced. Lengths must lie between
     1 and ``capacity``. Equal pieces are packed like any others, and an empty
-    table gives an empty result. Full pieces are sequences of their own.
+    table gives an empty result. Full pieces are sequences of their own. Only
+    lengths are exchanged; the other columns join their places at the end.
     """
     kept = [F.col(c) for c in pieces.columns if c not in ("sequence_id", "offset")]
     rows = stored(
@@ -128,9 +128,9 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
         ),
         "packing",
     )
-    done = [rows.filter(F.col("length") == capacity).select("item", (-1 - F.col("key")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))]
+    done = []
     waiting = rows.filter(F.col("length") < capacity).select(
-        "item", "length", F.col("key").alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+        "key", "length", F.col("key").alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
     packed_schema = StructType(waiting.schema.fields).add("emptiness", IntegerType()).add("gap", DoubleType())
 
@@ -148,10 +148,10 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
             emptiness[np.argsort(fill, kind="stable")] = np.arange(len(fill))
             gap = float(len(fill) - lower_bound(lengths, capacity))
             return pa.table(
-                [table.column("item"), table.column("length"), names, offsets, emptiness[bins], np.full(len(bins), gap)],
+                [table.column("key"), table.column("length"), names, offsets, emptiness[bins], np.full(len(bins), gap)],
                 schema=pa.schema(
                     [
-                        table.schema.field("item"),
+                        table.schema.field("key"),
                         table.schema.field("length"),
                         ("sequence_id", pa.int64()),
                         ("offset", pa.int64()),
@@ -175,11 +175,15 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
         released = (F.col("gap") > 0) & (F.col("emptiness") < EXCHANGED_SEQUENCES)
         count = packed.filter(released).count() if groups > 1 and exchange < EXCHANGES else 0
         if not count:
-            done.append(packed.select("item", "sequence_id", "offset"))
+            done.append(packed.select("key", "sequence_id", "offset"))
             break
-        done.append(packed.filter(~released).select("item", "sequence_id", "offset"))
-        waiting = packed.filter(released).select("item", "length", "sequence_id", "offset")
-    result = done[0]
+        done.append(packed.filter(~released).select("key", "sequence_id", "offset"))
+        waiting = packed.filter(released).select("key", "length", "sequence_id", "offset")
+    places = done[0]
     for part in done[1:]:
-        result = result.unionByName(part)
-    return result.select("item.*", "sequence_id", "offset")
+        places = places.unionByName(part)
+    return rows.join(places.hint("shuffle_hash"), "key", "left").select(
+        "item.*",
+        F.coalesce("sequence_id", -1 - F.col("key")).alias("sequence_id"),
+        F.coalesce("offset", F.lit(0).cast("long")).alias("offset"),
+    )

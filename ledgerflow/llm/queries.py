@@ -20,9 +20,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences of at most 4096 token ids; one row per piece with its place."""
+    """Pack all documents into training sequences of at most 4096 token ids; one row per piece with its place and a checksum of its ids."""
     pieces = packing.cut_into_pieces(documents(spark, data_dir), vocabulary_path(), PACKING_END_ID, SEQUENCE_IDS)
-    return packing.pack(pieces, SEQUENCE_IDS)
+    return packing.pack(pieces, SEQUENCE_IDS).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

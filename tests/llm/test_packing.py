@@ -48,6 +48,10 @@ def test_documents_are_cut_and_packed(spark, odd_docs, odd_rows):
     assert packed.length.sum() == sum(expected) and packed.length.max() == 4096
     assert whole[4] == whole[5] == whole[6] == 1
     assert (packed.groupby("sequence_id").length.sum() <= 4096).all()
+    assert (packed.ids.map(len) == 4 * packed.length).all()
+    for doc_id, text in ((1, odd_rows[0][1]), (8, odd_rows[8][1]), (9, odd_rows[9][1])):
+        ids = b"".join(packed[packed.doc_id == doc_id].sort_values("piece").ids)
+        assert np.frombuffer(ids, "<u4").tolist() == [*encode(text, add_special_tokens=False).ids, 1]
 
 
 def test_empty_table(no_docs):
