@@ -4,8 +4,8 @@ Pieces are dealt to groups of bounded size and packed best fit, longest
 first. Lower bounds from dual feasible functions tell how few sequences a
 group could possibly need. A group that reaches its bound is done; one with a
 gap, be it a part of a sequence, hands its emptiest sequences over to an
-exchange, where the pieces of many groups meet and are packed anew. An exchange
-is kept only where it saves a sequence.
+exchange, where the pieces of many groups meet and are packed anew, unless that
+takes more sequences. Exchanges go on until one group is left or none has a gap.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from ledgerflow.llm.common import stored
 from ledgerflow.llm.tokens import broadcast_vocabulary, word_encoder
 
 GROUP_PIECES = 8192
+# A group hands over at most so many sequences, and at most a quarter of them, so that each exchange is smaller than the last.
 EXCHANGED_SEQUENCES = 32
-EXCHANGES = 4
 DOCUMENTS_PER_CALL = 512
 
 
@@ -132,53 +132,53 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
     waiting = rows.filter(F.col("length") < capacity).select(
         "key", "length", F.col("key").alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
-    packed_schema = StructType(waiting.schema.fields).add("emptiness", IntegerType()).add("gap", DoubleType())
+    packed_schema = StructType(waiting.schema.fields).add("released", BooleanType())
 
-    def packer(exchange: int):
+    most = EXCHANGED_SEQUENCES
+
+    def packer(exchange: int, last: bool):
         def pack_group(table: pa.Table) -> pa.Table:
             lengths = table.column("length").to_numpy()
             old = table.column("sequence_id").to_numpy()
             bins, offsets, fill = best_fit_decreasing(lengths, capacity)
             names = (exchange << 56) + (table.column("group")[0].as_py() << 24) + bins
-            if exchange and len(np.unique(old)) <= len(fill):
+            if exchange and len(np.unique(old)) < len(fill):
                 names, offsets = old, table.column("offset").to_numpy()
                 used, bins = np.unique(old, return_inverse=True)
                 fill = np.bincount(bins, weights=lengths, minlength=len(used))
-            emptiness = np.empty(len(fill), np.int32)
-            emptiness[np.argsort(fill, kind="stable")] = np.arange(len(fill))
-            gap = float(len(fill) - lower_bound(lengths, capacity))
+            released = np.zeros(len(fill), bool)
+            if not last and len(fill) > lower_bound(lengths, capacity):
+                released[np.argsort(fill, kind="stable")[: min(most, -(-len(fill) // 4))]] = True
             return pa.table(
-                [table.column("key"), table.column("length"), names, offsets, emptiness[bins], np.full(len(bins), gap)],
+                [table.column("key"), table.column("length"), names, offsets, released[bins]],
                 schema=pa.schema(
                     [
                         table.schema.field("key"),
                         table.schema.field("length"),
                         ("sequence_id", pa.int64()),
                         ("offset", pa.int64()),
-                        ("emptiness", pa.int32()),
-                        ("gap", pa.float64()),
+                        ("released", pa.bool_()),
                     ]
                 ),
             )
 
         return pack_group
 
-    count = waiting.count()
-    for exchange in range(EXCHANGES + 1):
-        groups = -(-count // GROUP_PIECES)
+    exchange, count = 0, waiting.count()
+    sequences = count
+    while count or not done:
+        # Two sequences a group on average, so that some always meet.
+        groups = max(1, min(-(-count // GROUP_PIECES), -(-sequences // 2)))
         packed = stored(
-            waiting.withColumn("group", F.pmod(F.xxhash64("sequence_id", F.lit(exchange)), F.lit(max(groups, 1))))
+            waiting.withColumn("group", F.pmod(F.xxhash64("sequence_id", F.lit(exchange)), F.lit(groups)))
             .groupBy("group")
-            .applyInArrow(packer(exchange), packed_schema),
+            .applyInArrow(packer(exchange, groups == 1), packed_schema),
             "packing",
         )
-        released = (F.col("gap") > 0) & (F.col("emptiness") < EXCHANGED_SEQUENCES)
-        count = packed.filter(released).count() if groups > 1 and exchange < EXCHANGES else 0
-        if not count:
-            done.append(packed.select("key", "sequence_id", "offset"))
-            break
-        done.append(packed.filter(~released).select("key", "sequence_id", "offset"))
-        waiting = packed.filter(released).select("key", "length", "sequence_id", "offset")
+        done.append(packed.filter(~F.col("released")).select("key", "sequence_id", "offset"))
+        waiting = packed.filter("released").select("key", "length", "sequence_id", "offset")
+        count, sequences = waiting.agg(F.count("*"), F.count_if(F.col("offset") == 0)).first()
+        exchange += 1
     places = done[0]
     for part in done[1:]:
         places = places.unionByName(part)

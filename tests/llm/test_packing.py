@@ -32,11 +32,20 @@ def test_exchange_saves_sequences_of_groups_with_gaps(spark, monkeypatch):
     packed = packing.pack(pieces, 100).toPandas()
     assert sorted(packed.id) == list(range(800))
     assert packed.groupby("sequence_id").length.sum().max() <= 100
-    monkeypatch.setattr(packing, "EXCHANGES", 0)
+    monkeypatch.setattr(packing, "EXCHANGED_SEQUENCES", 0)
     alone = packing.pack(pieces, 100).toPandas()
     assert packing.lower_bound(packed.length.to_numpy(), 100) <= packed.sequence_id.nunique() < alone.sequence_id.nunique()
 
 
+def test_short_pieces_leave_one_partly_filled_sequence(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    pieces = spark.range(20_000).select("id", (F.pmod(F.xxhash64("id"), F.lit(5)) + 1).alias("length"))
+    packed = packing.pack(pieces, 100).toPandas()
+    fill = packed.groupby("sequence_id").length.sum()
+    assert sorted(packed.id) == list(range(20_000)) and fill.max() <= 100
+    assert len(fill) == -(-fill.sum() // 100)
+
+
 def test_documents_are_cut_and_packed(spark, odd_docs, odd_rows):
     from tokenizers import Tokenizer
 
