@@ -16,6 +16,9 @@ from ledgerflow.llm.common import WORD_PATTERN, numbered, stored
 from ledgerflow.llm.queries import PACKING_END_ID, SEQUENCE_IDS, documents
 from ledgerflow.llm.tokens import vocabulary_path
 
+# The document at which a source reaches its target stays whole if it passes the target by at most this share.
+NEAR_TARGET = 0.01
+
 
 def with_text(columns: list[str], text: Column, n_chars_type) -> list[Column]:
     """The columns of the struct ``doc`` with another text, and ``n_chars`` counted again."""
@@ -51,15 +54,18 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Repeat or drop documents so that each source reaches its target words.
 
     A row per copy that the mix takes. The document at which a source reaches
-    its target is cut there, its words joined by single spaces.
+    its target stays whole where the source stays near the target with it, and
+    otherwise ends before the first word beyond the target.
     """
     rows = numbered(docs)
     sizes, blocks = mixing.mix_sources(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), row_column="row")
-    copies = blocks.groupBy("row", "copy").agg(F.sum("n_words").alias("taken")).join(sizes.select("row", "size"), "row")
+    copies = blocks.groupBy("row", "copy").agg(F.sum("n_words").alias("taken")).join(sizes.select("row", "size", "target"), "row")
     mixed = rows.join(copies, "row")
     whole = F.col("doc.text")
-    words = F.slice(F.regexp_extract_all(whole, F.lit(WORD_PATTERN), 0), 1, F.col("taken").cast("int"))
-    text = F.when(F.col("taken") < F.col("size"), F.array_join(words, " ")).otherwise(whole)
+    space = r"[\x20\x09-\x0D]*"
+    words = F.slice(F.regexp_extract_all(whole, F.lit(WORD_PATTERN + space), 0), 1, F.col("taken").cast("int"))
+    start = F.concat(F.regexp_extract(whole, "^" + space, 0), F.array_join(words, ""))
+    text = F.when(F.col("size") - F.col("taken") > NEAR_TARGET * F.col("target"), start).otherwise(whole)
     return mixed.select(*with_text(docs.columns, text, count_type(docs)))
 
 
