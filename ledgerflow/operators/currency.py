@@ -86,10 +86,10 @@ def convert_currency(
     period. The rate table is size-checked and broadcast, so the ledger is
     not shuffled.
     """
-    base = df.drop(*mapping.values())
+    base = add_usd_columns(df.drop(*mapping.values()), mapping, dtype)
     one_rate = collapse_rates(rates, keys, rate).withColumnRenamed(rate, "_rate")
     joined = join_checked(base, one_rate, list(keys), "left")
     converted = joined.withColumns(
         {usd: safe_divide(amount, "_rate", dtype) for amount, usd in mapping.items()}
     )
-    return converted.select(*base.columns, *[F.col(u) for u in mapping.values()])
+    return converted.select(*base.columns)

@@ -502,9 +502,9 @@ STAGING_QUARANTINE_SQL = (
 
 # Reports on guaraní amounts only need the distinct consolidated rows, so SQL
 # can state them without the rate table.
-_CURATED_SQL = _CONSOLIDATED_SQL + ", c AS (SELECT DISTINCT * FROM u)\n"
+CURATED_SQL = _CONSOLIDATED_SQL + ", c AS (SELECT DISTINCT * FROM u)\n"
 
-EXECUTION_BY_PROGRAM_SQL = _CURATED_SQL + """
+EXECUTION_BY_PROGRAM_SQL = CURATED_SQL + """
 SELECT anio, mes, descripcionPrograma, CAST(sum(montoVigente) AS BIGINT) AS sum_vigente,
        CAST(sum(montoEjecutado) AS BIGINT) AS sum_ejecutado,
        CAST(sum(montoEjecutado) AS DOUBLE) / NULLIF(CAST(sum(montoVigente) AS DOUBLE), 0) AS execution_ratio
@@ -513,7 +513,7 @@ FROM c GROUP BY anio, mes, descripcionPrograma
 
 
 def _share_sql(label: str) -> str:
-    return _CURATED_SQL + f""", g AS (SELECT anio, mes, {label}, sum(montoEjecutado) AS s FROM c GROUP BY ALL),
+    return CURATED_SQL + f""", g AS (SELECT anio, mes, {label}, sum(montoEjecutado) AS s FROM c GROUP BY ALL),
 t AS (SELECT anio, mes, sum(montoEjecutado) AS total FROM c GROUP BY ALL)
 SELECT g.anio, g.mes, g.{label}, CAST(g.s AS BIGINT) AS sum_ejecutado,
        CAST(g.s AS DOUBLE) / NULLIF(CAST(t.total AS DOUBLE), 0) AS share
@@ -524,14 +524,14 @@ FROM g JOIN t ON g.anio = t.anio AND g.mes = t.mes
 FUNDING_SOURCE_SHARE_SQL = _share_sql("descripcionFuenteFinanciamiento")
 UNIT_SHARE_WITHIN_ENTITY_SQL = _share_sql("descripcionUnidadResponsable")
 
-PENDING_PAYMENTS_BY_UNIT_SQL = _CURATED_SQL + """
+PENDING_PAYMENTS_BY_UNIT_SQL = CURATED_SQL + """
 SELECT anio, mes, descripcionUnidadResponsable,
        count(*) FILTER (WHERE montoEjecutado IS NOT NULL AND montoPagado IS NOT NULL) AS n_lines,
        CAST(sum(montoEjecutado - montoPagado) AS BIGINT) AS pending
 FROM c GROUP BY anio, mes, descripcionUnidadResponsable
 """
 
-BUDGET_MODIFICATION_BY_UNIT_SQL = _CURATED_SQL + """
+BUDGET_MODIFICATION_BY_UNIT_SQL = CURATED_SQL + """
 SELECT anio, mes, descripcionUnidadResponsable,
        count(*) FILTER (WHERE presupuestoInicialAprobado IS NOT NULL AND montoVigente IS NOT NULL) AS n_lines,
        CAST(sum(presupuestoInicialAprobado) FILTER (WHERE montoVigente IS NOT NULL) AS BIGINT) AS sum_inicial,
@@ -541,7 +541,7 @@ SELECT anio, mes, descripcionUnidadResponsable,
 FROM c GROUP BY anio, mes, descripcionUnidadResponsable
 """
 
-EXECUTION_CHANGE_MONTH_OVER_MONTH_SQL = _CURATED_SQL + """, s AS (
+EXECUTION_CHANGE_MONTH_OVER_MONTH_SQL = CURATED_SQL + """, s AS (
   SELECT anio, mes, descripcionPrograma, sum(montoEjecutado) AS e FROM c WHERE mes BETWEEN 1 AND 12 GROUP BY ALL)
 SELECT a.anio, a.mes, a.descripcionPrograma, CAST(a.e AS BIGINT) AS sum_ejecutado,
        CAST(b.e AS BIGINT) AS prev_ejecutado, CAST(a.e - b.e AS BIGINT) AS change

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from ledgerflow.plans import ingest, jobs
+from ledgerflow.plans import analysis, ingest, jobs
 
 TABLES = ["budget_lines", "download_responses", "listing_pages", "calendar_pages", "quote_pages", "rate_lines"]
 
@@ -36,6 +36,10 @@ CASES = [
     (jobs.execution_change_month_over_month, jobs.EXECUTION_CHANGE_MONTH_OVER_MONTH_SQL),
     (jobs.varchar_overflow_audit, jobs.VARCHAR_OVERFLOW_AUDIT_SQL),
     (jobs.rate_conflicts, jobs.RATE_CONFLICTS_SQL),
+    (analysis.ledger_as_of, analysis.LEDGER_AS_OF_SQL),
+    (analysis.amount_patterns, analysis.AMOUNT_PATTERNS_SQL),
+    (analysis.code_book, analysis.CODE_BOOK_SQL),
+    (analysis.execution_change_drivers, analysis.EXECUTION_CHANGE_DRIVERS_SQL),
 ]
 
 
