@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import lines, mixing, neighbours, packing, quality, sharding, simhash, substrings, token_files
+from ledgerflow.llm import lines, mixing, neighbours, packing, quality, sharding, simhash, substrings, token_files, toxicity
 from ledgerflow.llm.tokens import vocabulary_path
 from ledgerflow.session import run_folder
 
@@ -13,6 +13,7 @@ SEQUENCE_IDS = 4096
 PACKING_END_ID = 1
 FILE_END_ID = 2
 SHARDS = 16
+TOXIC_SCORE = 0.7
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +93,18 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "token_files")
     token_files.write_token_files(documents(spark, data_dir), path, vocabulary_path(), FILE_END_ID)
     return token_files.read_checksums(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from two thirds of the labels; the other third is held out."""
+    # Null ids are not held out.
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    docs = documents(spark, data_dir)
+    model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "toxicity.terms",
+    )
