@@ -30,6 +30,8 @@ CONTROL_STRINGS = (
     "[/INST]",
 )
 LEARNED_ROLE = "assistant"
+# In an escaped role, a line break is a backslash and n, and a backslash is two.
+ROLE_ESCAPE = re.compile(r"\\n|\\\\")
 
 # An escaped control string has backslashes after its first character.
 CONTROL = re.compile("|".join(re.escape(s) for s in CONTROL_STRINGS))
@@ -61,7 +63,7 @@ def parse(formatted: str) -> list[tuple[str, str, int, int]]:
         role, end = formatted[begin:line], control.start()
         if CONTROL.search(role) or control[0] != TURN_END or formatted[control.end() : control.end() + 1] != "\n":
             raise ValueError(f"control string inside the turn at character {at}")
-        turns.append((unescape(role.replace("\\n", "\n").replace("\\\\", "\\")), unescape(formatted[line + 1 : end]), line + 1, end))
+        turns.append((unescape(ROLE_ESCAPE.sub(lambda found: "\n" if found[0] == "\\n" else "\\", role)), unescape(formatted[line + 1 : end]), line + 1, end))
         at = control.end() + 1
     return turns
 
@@ -77,10 +79,13 @@ def render_turn(role: str, text: str) -> tuple[str, int, int]:
             turns = []
         if len(turns) == 1 and turns[0][:2] == (role, text):
             return rendered, turns[0][2], turns[0][3]
+        before = name, body
         if turns and turns[0][1] == text or name == role and role != escape_role(role):
             name = escape_role(role)
         else:
             body = escape(body)
+        if (name, body) == before:
+            raise ValueError(f"no escaping brings back the turn of {role!r}")
 
 
 def escape_role(role: str) -> str:

@@ -40,6 +40,20 @@ def numbered(df: DataFrame) -> DataFrame:
     return stored(df.select(F.struct(*df.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
 
 
+def with_file_rows(table: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: a number for each row of a table read from Parquet files, by its place in them.
+
+    The files don't change, so neither do the numbers, and nothing is written.
+    Only for a table as read, at most filtered: rows that a join or an explode
+    repeats would share a number.
+    """
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at")]
+    # One short row per file.
+    files = sorted(row["_file"] for row in table.select(place[0]).distinct().collect())
+    first = table.sparkSession.createDataFrame([(file, i << 40) for i, file in enumerate(files)], "_file string, _first long")
+    return table.select("*", *place).join(F.broadcast(first), "_file").select(*table.columns, (F.col("_first") + F.col("_at")).alias(name))
+
+
 def running_sum(df: DataFrame, group: str, order: str, step: Column, value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows before each row in its group.
 

@@ -1,10 +1,11 @@
 """Line deduplication by pairwise alignment.
 
-Lines are compared by their hashes. A line that many documents hold stays only
-in the first of them, however short it is. A rarer line leads to every pair of
-documents that hold it; each pair is aligned with patience diff, and blocks of
-lines that both documents have in the same order are deleted from the later one
-if they are long enough not to match by chance.
+Lines are compared by their hashes. A rare line leads to every pair of documents
+that hold it; a frequent one pairs its holders with the first document that has
+the line and enough around it to make a block. Each pair is aligned with
+patience diff, and blocks of lines that both documents have in the same order
+are deleted from the later one if they are long enough not to match by chance,
+or if a good share of all documents holds their lines.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import numbered, stored, word_count
 
-# A line in at most so many documents pairs all of them; a more frequent one stays only in the first.
-# So a shared block goes whole: by a pair if one of its lines is rare, and line by line if none is.
+# How pairs are found: a line in at most so many documents pairs all of them, a more frequent one each with the first.
 RARE_DOCUMENTS = 8
-# Aligned blocks with fewer words stay, but for frequent lines: short phrases repeat in unrelated texts.
+# Aligned blocks with fewer words stay, since short phrases repeat in unrelated texts...
 BLOCK_WORDS = 10
+# ...except lines that stand in at least this share of all documents (and of a small table in more than a few).
+WIDESPREAD = 0.05
 # Scripts without spaces: two Chinese or Japanese characters make about a word, and four of Thai, Lao, Tibetan, Burmese or Khmer.
 UNSPACED_WORD = r"[\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]{2}|[\u0E00-\u109F\u1780-\u17FF]{4}"
 
@@ -94,42 +96,81 @@ def aligned_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]
     return blocks
 
 
-def align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The aligned blocks of each pair that hold BLOCK_WORDS words or more."""
+def short_line_stretches(lines: list[int], words: list[int]) -> set[int]:
+    """Hashes of the shortest stretches of BLOCK_WORDS words or more that begin or end with a shorter line.
+
+    A shared block of that many words is covered by such stretches and by
+    longer lines, so each part of it leads to a document that has it.
+    """
+    filled = [i for i, n in enumerate(words) if n]
+    before = np.concatenate([[0], np.cumsum([words[i] for i in filled], dtype=np.int64)])
+    stretches = set()
+    for k, i in enumerate(filled):
+        if words[i] < BLOCK_WORDS:
+            end = int(np.searchsorted(before, before[k] + BLOCK_WORDS))
+            begin = int(np.searchsorted(before, before[k + 1] - BLOCK_WORDS, side="right")) - 1
+            if end <= len(filled):
+                stretches.add(hash(tuple(lines[j] for j in filled[k:end])))
+            if begin >= 0:
+                stretches.add(hash(tuple(lines[j] for j in filled[begin : k + 1])))
+    return stretches
+
+
+def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, starts, ends = [], [], []
-        for row, earlier, later, words in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            for start, length in aligned_blocks(earlier, later):
-                if sum(words[start : start + length]) >= BLOCK_WORDS:
-                    rows.append(row)
-                    starts.append(start)
-                    ends.append(start + length)
+        found = [short_line_stretches(*row) for row in zip(batch.column("lines").to_pylist(), batch.column("words").to_pylist(), strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(rows, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], names=["row", "start", "end"]
+            [batch.column("row"), batch.column("doc_id"), pa.array([sorted(keys) for keys in found], pa.list_(pa.int64()))],
+            names=["row", "doc_id", "keys"],
         )
 
 
+def deleted_parts(start: int, lines: list[int], words: list[int], widespread: frozenset[int]) -> Iterator[tuple[int, int]]:
+    """What goes of an aligned block: all of it, or its widespread lines with the wordless ones between them."""
+    if sum(words) >= BLOCK_WORDS:
+        yield start, start + len(lines)
+        return
+    last = -1
+    for i, (line, n_words) in enumerate(zip(lines, words, strict=True)):
+        if line in widespread:
+            yield start + (i if last < 0 else last + 1), start + i + 1
+            last = i
+        elif n_words:
+            last = -1
+
+
+def align_pairs(widespread: frozenset[int]):
+    """An Arrow function from pairs of documents to the parts that the later one loses."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row, earlier, later, words in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                for start, length in aligned_blocks(earlier, later):
+                    end = start + length
+                    found += [(row, *part) for part in deleted_parts(start, later[start:end], words[start:end], widespread)]
+            rows, starts, ends = zip(*found, strict=True) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], names=["row", "start", "end"]
+            )
+
+    return align
+
+
 def mark_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document, whether each line goes: frequent lines, wordless lines between two of them, and aligned blocks."""
+    """For each document, whether each line goes, up to the last that does."""
     for batch in batches:
         marks = []
-        for lines, words, frequent, blocks in zip(*(batch.column(c).to_pylist() for c in ("lines", "words", "frequent", "blocks")), strict=True):
-            gone, frequent = np.zeros(len(lines), bool), set(frequent)
-            last = -1
-            for i, (line, n_words) in enumerate(zip(lines, words, strict=True)):
-                if line in frequent:
-                    gone[i if last < 0 else last + 1 : i + 1] = True
-                    last = i
-                elif n_words:
-                    last = -1
-            for block in blocks:
-                gone[block["start"] : block["end"]] = True
+        for parts in batch.column("parts").to_pylist():
+            gone = np.zeros(max(part["end"] for part in parts), bool)
+            for part in parts:
+                gone[part["start"] : part["end"]] = True
             marks.append(gone)
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(marks, pa.list_(pa.bool_()))], names=["row", "gone"])
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """The documents that lose lines: row and ``gone``, which tells for each line whether it is deleted.
+    """The documents that lose lines: row and ``gone``, which tells for each line, up to the last deleted one, whether it is.
 
     ``docs`` has row (a different number in each), doc_id and text. Of two
     documents, that with the larger id is the later; null ids come last, and
@@ -146,53 +187,69 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         "lines",
     )
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row").alias("place")
-    filled = F.filter(F.arrays_zip("lines", "words"), lambda line: line["words"] > 0)
-    held = stored(rows.select(place, F.explode(F.array_distinct(filled["lines"])).alias("line")), "lines")
-    holders = held.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("holders"))
+    filled = F.array_distinct(F.filter(F.arrays_zip("lines", "words"), lambda line: line["words"] > 0))
+    short = F.exists("words", lambda n: (n > 0) & (n < BLOCK_WORDS))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    stretches = rows.where(short).select("row", "doc_id", "lines", "words").mapInArrow(
+        find_stretches, f"row long, doc_id {kind}, keys array<long>"
+    )
+    held = stored(
+        rows.select(place, F.explode(filled).alias("line"))
+        .select("place", F.col("line.lines").alias("key"), (F.col("line.words") >= BLOCK_WORDS).alias("long"))
+        .unionByName(stretches.select(place, F.explode("keys").alias("key"), F.lit(True).alias("long"))),
+        "lines",
+    )
+    holders = held.groupBy("key", "long").agg(F.min("place").alias("first"), F.count("*").alias("holders"))
     # Stored, so that the join below reads two plain tables and can split a line that a third of all documents hold.
     shared = stored(holders.filter("holders > 1"), "lines")
-    known = stored(held.join(shared, "line"), "lines")
+    common = ~F.col("long") & (F.col("holders") >= max(WIDESPREAD * rows.count(), RARE_DOCUMENTS + 1))
+    # At most the short lines of an average document, divided by the share.
+    widespread = frozenset(row.key for row in shared.filter(common).select("key").collect())
+    known = stored(held.join(shared, ["key", "long"]).filter((F.col("holders") <= RARE_DOCUMENTS) | F.col("long") | common), "lines")
     frequent = known.filter((F.col("holders") > RARE_DOCUMENTS) & (F.col("first") != F.col("place")))
-    nowhere = F.lit(None).cast("struct<start: int, end: int>")
-    rare = known.filter(F.col("holders") <= RARE_DOCUMENTS).select("line", "place")
-    partner = rare.select(F.col("line").alias("same_line"), F.col("place").alias("first"))
+    rare = known.filter(F.col("holders") <= RARE_DOCUMENTS).select("key", "place")
+    partner = rare.select(F.col("key").alias("same_key"), F.col("place").alias("first"))
     pairs = (
-        rare.join(partner, (F.col("line") == F.col("same_line")) & (F.col("first") < F.col("place")))
+        rare.join(partner, (F.col("key") == F.col("same_key")) & (F.col("first") < F.col("place")))
+        .select("first", "place")
+        .unionByName(frequent.select("first", "place"))
         .select(F.col("first.row").alias("earlier"), F.col("place.row").alias("later"))
         .distinct()
     )
     before = rows.select(F.col("row").alias("earlier"), F.col("lines").alias("earlier_lines"))
     after = rows.select(F.col("row").alias("later"), F.col("lines").alias("later_lines"), "words")
+    # The earlier documents join last: one that many are compared with is then split, and its lines go no further.
     aligned = (
-        pairs.join(before, "earlier")
-        .join(after, "later")
+        pairs.join(after, "later")
+        .join(before, "earlier")
         .select("later", "earlier_lines", "later_lines", "words")
-        .mapInArrow(align_pairs, "row long, start int, end int")
-    )
-    return (
-        frequent.select("place.row", "line", nowhere.alias("block"))
-        .unionByName(aligned.select("row", F.lit(None).cast("long").alias("line"), F.struct("start", "end").alias("block")))
-        .groupBy("row")
-        .agg(F.collect_list("line").alias("frequent"), F.collect_set("block").alias("blocks"))
-        .join(rows.select("row", "lines", "words"), "row")
-        .mapInArrow(mark_lines, "row long, gone array<boolean>")
+        .mapInArrow(align_pairs(widespread), "row long, start int, end int")
     )
+    return aligned.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("parts")).mapInArrow(mark_lines, "row long, gone array<boolean>")
 
 
-def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Delete from each document the frequent lines and the blocks of lines that earlier ones hold.
+def remove_repeated_lines(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", row_column: str | None = None
+) -> DataFrame:
+    """Delete from each document the blocks of lines that earlier ones hold.
 
-    Returns all columns of ``docs`` with the text shortened, plus a struct
+    ``row_column``, a different whole number in each row, saves a copy of the
+    texts that is made to number them; it is not returned. Returns all other
+    columns of ``docs`` with the text shortened, plus a struct
     ``line_dedup`` (n_lines, n_removed) that replaces a column of that name. A
     text without such lines, a null text included, stays exactly as it was;
     one that consists of them becomes empty. See repeated_lines for the order
     of documents.
     """
-    rows = numbered(docs.select(*(F.col(c) for c in docs.columns if c != "line_dedup")))
+    columns = [c for c in docs.columns if c not in ("line_dedup", row_column)]
+    if row_column:
+        rows = docs.select(F.struct(*columns).alias("doc"), F.col(row_column).alias("row"))
+    else:
+        rows = numbered(docs.select(*columns))
     repeated = repeated_lines(rows.select("row", F.col("doc")[id_column].alias("doc_id"), F.col("doc")[text_column].alias("text")))
     text = F.col("doc")[text_column]
     lines = F.split(text, "\n", -1)
-    kept = F.filter(lines, lambda _, i: ~F.get("gone", i))
+    kept = F.filter(lines, lambda _, i: ~F.coalesce(F.get("gone", i), F.lit(False)))
     return (
         rows.join(repeated, "row", "left")
         .withColumn("kept", F.when(F.col("gone").isNotNull(), kept))
@@ -201,8 +258,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
                 F.when(F.col("gone").isNull(), text).otherwise(F.array_join("kept", "\n")).alias(c)
                 if c == text_column
                 else F.col("doc")[c].alias(c)
-                for c in docs.columns
-                if c != "line_dedup"
+                for c in columns
             ),
             F.struct(
                 F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import lines, mixing, neighbours, packing, quality, sharding, simhash, substrings, token_files, toxicity
+from ledgerflow.llm.common import with_file_rows
 from ledgerflow.llm.tokens import vocabulary_path
 from ledgerflow.session import run_folder
 
@@ -51,7 +52,7 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document earlier documents hold already, and a digest of what is left."""
-    return substrings.remove_repeated_passages(documents(spark, data_dir)).select(
+    return substrings.remove_repeated_passages(with_file_rows(documents(spark, data_dir), "file_row"), row_column="file_row").select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
     )
 
@@ -65,7 +66,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the blocks of lines that an earlier one holds."""
-    return lines.remove_repeated_lines(documents(spark, data_dir)).select("doc_id", "text", "line_dedup.*")
+    return lines.remove_repeated_lines(with_file_rows(documents(spark, data_dir), "file_row"), row_column="file_row").select("doc_id", "text", "line_dedup.*")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +79,18 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of each document among 16, its slot there, and its shard if there were one more."""
+    """Write all documents to 16 shards and report on each as read back: its shard, slot, and shard if there were one more."""
+    path = run_folder(spark, "shards")
+    sharding.write_shards(sharding.assign_shards(documents(spark, data_dir), "doc_id", SHARDS), path)
     text = F.coalesce(F.col("text"), F.lit(""))
-    sized = documents(spark, data_dir).select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
-    )
-    return sharding.assign_shards(sized, "doc_id", SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
+    return spark.read.parquet(path).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        "grown_shard",
     )
 
 

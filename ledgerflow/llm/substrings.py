@@ -170,17 +170,21 @@ def repeated_paths(edges: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", row_column: str | None = None
+) -> DataFrame:
     """Remove every word under a WINDOW_WORDS-word window that also starts in a document with a smaller id.
 
-    One row per input row: row (an identifier), doc_id, text (the kept words,
+    One row per input row: row (an identifier, taken from ``row_column`` or
+    made up, with a copy of the texts, when none is given), doc_id, text (the kept words,
     joined by single spaces), n_words, n_removed. Windows are judged on the
     input. Null ids count as larger than any other; equal ids don't remove
     each other's words. Texts that are null or shorter than a window lose
     nothing. Ids are whole numbers.
     """
     place = F.coalesce(F.col(id_column).cast("long"), F.lit(2**63 - 1)).alias("place")
-    rows = numbered(docs.select(F.col(id_column).alias("doc_id"), place, F.col(text_column).alias("text"))).select("row", "doc.*")
+    texts = [F.col(id_column).alias("doc_id"), place, F.col(text_column).alias("text")]
+    rows = docs.select(F.col(row_column).alias("row"), *texts) if row_column else numbered(docs.select(*texts)).select("row", "doc.*")
     # Copies of a whole text need no search: all their windows start in the first one.
     texts = stored(
         rows.select("row", "place", F.xxhash64("text").alias("hash"), F.crc32(F.col("text").cast("binary")).alias("check")),
@@ -203,8 +207,10 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         "substrings",
     )
     firsts = windows.groupBy("window").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last")
+    # Stored, so that the join below reads two plain tables and can split a very common window.
+    firsts = stored(firsts.select("window", "first"), "substrings")
     repeats = (
-        windows.join(firsts.select("window", "first"), "window")
+        windows.join(firsts, "window")
         .filter("first < place")
         .select("row", "at")
         .unionByName(copies.select("row", F.lit(-1).alias("at")))

@@ -8,16 +8,20 @@ far fewer different words than words, and the library is only asked for new ones
 from __future__ import annotations
 
 import os
+import re
 
-import numpy as np
 from pyspark.sql import SparkSession
 
 from ledgerflow.llm.common import worker_state
 
 VOCABULARY = "word_bpe_49k.json"
-# Words a worker remembers before it starts afresh; about 200 bytes each.
-REMEMBERED_WORDS = 600_000
-WORDS_PER_CALL = 1000
+# Words a worker gathers before it forgets those that it gathered before them; about 200 bytes each.
+REMEMBERED_WORDS = 450_000
+# Pieces that the library makes of a word: runs of letters, single digits, runs of signs. Only letters that are composed
+# already and that all versions of Unicode lower-case alike; no apostrophes and no
+# '<', which begin pieces with rules of their own.
+PIECE = re.compile(r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u017F]+|[0-9]|[!-&(-/:;=-@\[-`{-~]+")
+PLAIN_WORD = re.compile(f"(?:{PIECE.pattern})+")
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -31,67 +35,56 @@ def broadcast_vocabulary(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-class WordEncoder:
-    """Encodes texts word by word; ids come as little-endian unsigned 32-bit bytes."""
+class WordEncoder(dict):
+    """Encodes texts word by word; ids come as little-endian unsigned 32-bit bytes.
+
+    As a dictionary it holds the words met lately with their ids; looking up a
+    new word encodes it.
+    """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        tokens = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
-        self.ends_word[[i for token, i in tokens.items() if token.endswith("</w>")]] = True
-        self.marks = {mark: self.ids_of(mark.decode()) for mark in (b".", b",")}
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.packed = [i.to_bytes(4, "little") for i in range(1 + max(self.tokenizer.get_vocab().values()))]
+        # How the vocabulary spells the letters beyond ASCII.
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {code: spelled.pre_tokenize_str(chr(code))[0][0] for code in range(0xC0, 0x180)}
+        self.earlier: dict[bytes, bytes] = {}
 
     def ids_of(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode new words. Those of letters alone, but for a last stop or comma, share their lower-case form."""
-        known, forms, others = self.known, {}, []
-        for word in words:
-            mark = word[-1:]
-            letters = word[:-1] if mark in self.marks else word
-            if letters.decode().isalpha():
-                forms[word] = letters.lower(), self.marks.get(mark, b"")
-            else:
-                others.append(word)
-        stems = [stem for stem in {stem for stem, _ in forms.values()} if stem not in known]
-        for i in range(0, len(stems), WORDS_PER_CALL):
-            part = stems[i : i + WORDS_PER_CALL]
-            ids = np.frombuffer(self.ids_of(b" ".join(part).decode()), "<u4")
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(part):
-                self.remember(part, ids, ends)
-            else:  # the library sees more than letters in one of them
-                known.update((stem, self.ids_of(stem.decode())) for stem in part)
-        for word, (stem, mark) in forms.items():
-            known[word] = known[stem] + mark
-        for i in range(0, len(others), WORDS_PER_CALL):
-            part = others[i : i + WORDS_PER_CALL]
-            texts = [word.decode() for word in part]
-            encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-            token_starts = np.array([start for start, _ in encoded.offsets], np.int64)
-            next_words = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-            self.remember(part, np.array(encoded.ids, "<u4"), np.searchsorted(token_starts, next_words))
-
-    def remember(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
-        packed, begin = ids.tobytes(), 0
-        for word, end in zip(words, (4 * ends).tolist(), strict=True):
-            self.known[word] = packed[begin:end]
-            begin = end
+        return b"".join([self.packed[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.earlier.get(word)
+        if ids is None:
+            ids = self.ids_of_word(word)
+        if len(self) >= REMEMBERED_WORDS:
+            self.earlier = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def ids_of_word(self, word: bytes) -> bytes:
+        """Encode a new word, from its pieces where the library would split it in the same way."""
+        text = word.decode()
+        if not PLAIN_WORD.fullmatch(text):
+            return self.ids_of(text)
+        pieces = PIECE.findall(text)
+        if len(pieces) > 1:
+            return b"".join([self[piece.encode()] for piece in pieces])
+        stem = text.lower()
+        if stem != text:
+            return self[stem.encode()]
+        merged = self.model.tokenize(stem if stem.isascii() else stem.translate(self.spelling))
+        return b"".join([self.packed[token.id] for token in merged])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        split = [(text or "").encode().split() for text in texts]
-        known = self.known
-        new = {word for words in split for word in words if word not in known}
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = {word for words in split for word in words}
-        self.learn(new)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        return [b"".join(map(self.__getitem__, (text or "").encode().split())) for text in texts]
 
 
 def word_encoder(vocabulary: str) -> WordEncoder:

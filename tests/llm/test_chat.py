@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from ledgerflow.llm import chat
 
 # Made-up texts that mix control strings, backslashes and ordinary characters.
-pieces = st.sampled_from([*chat.CONTROL_STRINGS, "\\", "\n", "<", "[", "|im_end|>", "<\\|im_end|>", "[\\/INST]", "a", " "])
+pieces = st.sampled_from([*chat.CONTROL_STRINGS, "\\", "\n", "n", "<", "[", "|im_end|>", "<\\|im_end|>", "[\\/INST]", "a", " "])
 texts = st.lists(pieces, max_size=8).map("".join)
 
 

@@ -1,3 +1,5 @@
+import random
+
 from ledgerflow.llm.lines import aligned_blocks, remove_repeated_lines
 
 
@@ -42,6 +44,41 @@ def test_frequent_blocks_go_whole_when_their_lines_start_in_different_documents(
     assert found == dict(rows[:2]) | {i: f"own {i}\nclose {i}" for i in range(2, 14)} | {20: "rare line\nx", 21: "y"}
 
 
+def test_frequent_lines_go_only_with_a_block_or_if_widespread(spark, tmp_path):
+    one, two, three = "In.", "a line of five words", "another line of five words"
+    # The two longer lines first stand in different documents, so only a document with both shows the block.
+    rows = [(0, f"{one}\n{two}"), (1, f"{three}\nx"), *((i, f"own {i}\n{two}\n{three}\nclose {i}\n{one}") for i in range(2, 14))]
+    rows += [(i, f"text {i}") for i in range(14, 400)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    found = {r.doc_id: r.text for r in remove_repeated_lines(spark.read.parquet(str(tmp_path / "docs"))).collect()}
+    assert found == dict(rows) | {i: f"own {i}\nclose {i}\n{one}" for i in range(3, 14)}
+
+
+def test_matches_an_alignment_of_all_pairs(spark):
+    # Invented documents: ascending picks from few lines, so that common lines are in the same order everywhere.
+    draw = random.Random(6)
+    lines = [" ".join([f"line{i}"] * draw.choice([1, 2, 4, 7, 12])) for i in range(60)]
+    texts = []
+    for _ in range(150):
+        start = draw.randrange(50)
+        picked = range(start, min(60, start + draw.randint(1, 12)))
+        texts.append([lines[i] for i in picked if draw.random() < 0.9] + [f"own {len(texts)}"])
+    count = {line: sum(line in text for text in texts) for line in lines}
+    want = {}
+    for i, later in enumerate(texts):
+        gone = set()
+        for earlier in texts[:i]:
+            for start, length in aligned_blocks(earlier, later):
+                block = range(start, start + length)
+                long = sum(len(later[k].split()) for k in block) >= 10
+                gone |= {k for k in block if long or len(later[k].split()) < 10 and count.get(later[k], 1) >= max(9, 0.05 * len(texts))}
+        want[i] = "\n".join(line for k, line in enumerate(later) if k not in gone)
+    frame = spark.createDataFrame([(i, "\n".join(text), i) for i, text in enumerate(texts)], "doc_id long, text string, number long")
+    found = remove_repeated_lines(frame, row_column="number")
+    assert found.columns == ["doc_id", "text", "line_dedup"]
+    assert {r.doc_id: r.text for r in found.collect()} == want
+
+
 def test_long_shared_lines_without_spaces_go(spark, tmp_path):
     shared = "".join(chr(0x4E00 + 7 * i) for i in range(40))  # made-up text of Chinese characters
     rows = [(1, f"first\n{shared}"), (2, f"{shared}\nsecond")]
