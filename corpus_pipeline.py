@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import lines, mixing, packing, quality, simhash
-from ledgerflow.llm.common import WORD_PATTERN, numbered, stored
+from ledgerflow.llm.common import WORD_PATTERN, stored, with_file_rows
 from ledgerflow.llm.queries import PACKING_END_ID, SEQUENCE_IDS, documents
 from ledgerflow.llm.tokens import vocabulary_path
 
@@ -30,6 +30,11 @@ def count_type(docs: DataFrame):
     return docs.schema["n_chars"].dataType if "n_chars" in docs.columns else None
 
 
+def by_row(docs: DataFrame) -> DataFrame:
+    """The rows of a stage's stored input as the struct ``doc``, with a number ``row`` each."""
+    return with_file_rows(docs, "file_row").select(F.struct(*docs.columns).alias("doc"), F.col("file_row").alias("row"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are too short or repeat themselves; null and empty texts go."""
     judged = docs.select(F.struct(*docs.columns).alias("doc"), quality.text_measures(F.col("text")).alias("measures"))
@@ -38,14 +43,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete blocks of lines that an earlier document holds; documents left without a word go."""
-    shorter = lines.remove_repeated_lines(docs)
+    shorter = lines.remove_repeated_lines(with_file_rows(docs, "file_row"), row_column="file_row")
     left = shorter.filter((F.col("line_dedup.n_removed") == 0) | F.col("text").rlike(WORD_PATTERN))
     return left.select(F.struct(*docs.columns).alias("doc")).select(*with_text(docs.columns, F.col("doc.text"), count_type(docs)))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    rows = numbered(docs)
+    rows = by_row(docs)
     keepers = simhash.near_duplicates(rows.select("row", "doc.doc_id", "doc.text"), row_column="row").filter("keeper").select("row")
     return rows.join(keepers, "row").select("doc.*")
 
@@ -57,7 +62,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     its target stays whole where the source stays near the target with it, and
     otherwise ends before the first word beyond the target.
     """
-    rows = numbered(docs)
+    rows = by_row(docs)
     sizes, blocks = mixing.mix_sources(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), row_column="row")
     copies = blocks.groupBy("row", "copy").agg(F.sum("n_words").alias("taken")).join(sizes.select("row", "size", "target"), "row")
     mixed = rows.join(copies, "row")
