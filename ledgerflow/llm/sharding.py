@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import running_sum
-
-SLOT_STEPS = 1024
+# Slots are numbered step by step: at least 2 ** 10 steps in a shard, and more for more rows, about so many in each.
+LEAST_STEP_BITS, STEP_ROWS = 10, 1_000_000
 
 
 def jump_shards(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -49,20 +48,32 @@ def assign_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
     share a shard and get a slot each. ``rows`` may be empty.
     """
     own = [F.col(c) for c in rows.columns if c not in ("shard", "slot", "grown_shard")]
-    spread = F.xxhash64(F.col("item"))
-    placed = rows.select(F.struct(*own).alias("item")).select(
-        "item",
-        shard_of(F.col(f"item.{key}"), shards).alias("shard"),
-        shard_of(F.col(f"item.{key}"), shards + 1).alias("grown_shard"),
-        F.lit(1).cast("long").alias("one"),
-        spread.alias("spread"),
+    bits = max(LEAST_STEP_BITS, (rows.count() // (shards * STEP_ROWS)).bit_length())
+    placed = (
+        rows.select(F.struct(*own).alias("item"))
+        .select(
+            "item",
+            shard_of(F.col(f"item.{key}"), shards).alias("shard"),
+            shard_of(F.col(f"item.{key}"), shards + 1).alias("grown_shard"),
+            F.xxhash64("item").alias("spread"),
+        )
+        .withColumn("step", F.shiftright("spread", 64 - bits))
+    )
+    before = Window.partitionBy("shard").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    # A row per shard and step: shards * 2 ** bits at most, however many rows there are.
+    bases = placed.groupBy("shard", "step").count().select("shard", "step", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
+    inside = Window.partitionBy("shard", "step").orderBy("spread")
+    return (
+        placed.repartitionByRange("shard", "step")
+        .withColumn("slot", F.row_number().over(inside) - 1)
+        .join(F.broadcast(bases), ["shard", "step"])
+        .select("item.*", "shard", (F.col("base") + F.col("slot")).alias("slot"), "grown_shard")
     )
-    step = F.shiftright("spread", 64 - (SLOT_STEPS.bit_length() - 1))
-    return running_sum(placed, "shard", "spread", step, "one", "slot").select("item.*", "shard", "slot", "grown_shard")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder per shard, rows in slot order within each file."""
-    sharded.repartition("shard", F.floor(F.col("slot") / 1_000_000)).sortWithinPartitions("shard", "slot").write.partitionBy(
-        "shard"
-    ).parquet(path)
+    """Write the rows of :func:`assign_shards` to one folder per shard.
+
+    They already lie by shard and slot, so they are not shuffled again.
+    """
+    sharded.write.partitionBy("shard").parquet(path)
