@@ -104,16 +104,17 @@ def components(pairs: DataFrame) -> DataFrame:
 
     Every step hangs the larger neighbours of a value on its smallest
     neighbour, then does the same for the smaller ones, until nothing moves;
-    the number of steps grows with the logarithm of the longest chain. Values
-    only meet as minima, so a large component is no large group.
+    the number of steps grows with the logarithm of the longest chain. The
+    minima are stored before they are joined to the links, so that adaptive
+    execution can split the links of a value that very many others hang on.
     """
     links = stored(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "components")
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        lowest = stored(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low")), "components")
         large = both.join(lowest, "a").filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.filter("a <> b").distinct()
-        parent = large.groupBy("a").agg(F.min("b").alias("low"))
+        large = stored(large.filter("a <> b").distinct(), "components")
+        parent = stored(large.groupBy("a").agg(F.min("b").alias("low")), "components")
         small = (
             large.join(parent, "a")
             .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("link"))
@@ -160,8 +161,8 @@ def near_duplicates(
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
     values = stored(rows.groupBy("fp").agg(first.alias("first")), "simhash")
     roots = components(near_pairs(values, max_bits))
-    rooted = values.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    lead = rooted.groupBy("root").agg(F.min("first").alias("lead"))
+    rooted = stored(values.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp")), "simhash")
+    lead = stored(rooted.groupBy("root").agg(F.min("first").alias("lead")), "simhash")
     classes = rooted.join(lead, "root").select("fp", "lead")
     return rows.join(classes, "fp").select(
         "row", "doc_id", "fp", F.col("lead.doc_id").alias("component_id"), (F.col("row") == F.col("lead.row")).alias("keeper")

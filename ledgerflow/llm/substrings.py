@@ -25,6 +25,8 @@ WINDOW_WORDS = 50
 EDGE_WORDS = 16
 DOCUMENTS_PER_CALL = 512
 PLACE_BITS = 24
+# Any odd number: word hashes times this one give windows a second hash.
+CHECK_FACTOR = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,12 +89,13 @@ def document_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def span_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the windows that start inside the spans of each text."""
+    """Hashes of the windows that start inside the spans of each text: 96 bits each, in two columns."""
     for whole in batches:
         for at in range(0, whole.num_rows, DOCUMENTS_PER_CALL):
             batch = whole.slice(at, DOCUMENTS_PER_CALL)
             words, bounds = hash_words(batch.column("text").to_pylist())
             windows = stretch_hashes(words, WINDOW_WORDS)
+            checks = stretch_hashes(words * CHECK_FACTOR, WINDOW_WORDS) >> np.uint64(32)
             wanted = np.zeros(len(words) + 1, np.int64)
             for text, spans in enumerate(batch.column("spans").to_pylist()):
                 begin, last = int(bounds[text]), int(bounds[text + 1]) - WINDOW_WORDS
@@ -109,8 +112,9 @@ def span_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     batch.column("place").take(pa.array(text)),
                     pa.array((starts - bounds[text]).astype(np.int32)),
                     pa.array(windows[starts].view(np.int64)),
+                    pa.array(checks[starts].astype(np.uint32).view(np.int32)),
                 ],
-                names=["row", "place", "at", "window"],
+                names=["row", "place", "at", "window", "check"],
             )
 
 
@@ -146,10 +150,14 @@ def repeated_paths(edges: DataFrame) -> DataFrame:
     An edge is repeated when several documents hold it. It continues a path
     when its neighbour is the same wherever either of the two occurs.
     """
-    shared = edges.groupBy("edge").agg(F.min("place").alias("low"), F.max("place").alias("high")).filter("low < high")
+    # Stored, like the degrees below, so that the join reads plain tables and can split a very common edge.
+    shared = stored(
+        edges.groupBy("edge").agg(F.min("place").alias("low"), F.max("place").alias("high")).filter("low < high").select("edge"),
+        "substrings",
+    )
     in_text = Window.partitionBy("row").orderBy("at")
     repeated = stored(
-        edges.join(shared.select("edge"), "edge")
+        edges.join(shared, "edge")
         .withColumn("next", F.lead("edge").over(in_text))
         .withColumn("previous", F.lag("edge").over(in_text)),
         "substrings",
@@ -158,7 +166,9 @@ def repeated_paths(edges: DataFrame) -> DataFrame:
     def single(neighbour: str):
         return (F.min(neighbour) == F.max(neighbour)) & (F.count(neighbour) == F.count("*"))
 
-    degrees = repeated.groupBy("edge").agg(single("next").alias("one_next"), single("previous").alias("one_previous"))
+    degrees = stored(
+        repeated.groupBy("edge").agg(single("next").alias("one_next"), single("previous").alias("one_previous")), "substrings"
+    )
     near = F.col("at") - F.lag("at").over(in_text) <= WINDOW_WORDS
     continues = F.lag("one_next").over(in_text) & F.col("one_previous") & near
     return (
@@ -190,7 +200,8 @@ def remove_repeated_passages(
         rows.select("row", "place", F.xxhash64("text").alias("hash"), F.crc32(F.col("text").cast("binary")).alias("check")),
         "substrings",
     )
-    firsts = texts.groupBy("hash", "check").agg(F.min("place").alias("first"))
+    firsts = texts.groupBy("hash", "check").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last")
+    firsts = stored(firsts.select("hash", "check", "first"), "substrings")
     copies = stored(texts.join(firsts, ["hash", "check"]).filter("first < place").select("row"), "substrings")
     edges = stored(
         rows.select("row", "place", "text").mapInArrow(document_edges, "row long, place long, at int, edge long"), "substrings"
@@ -203,14 +214,15 @@ def remove_repeated_passages(
     windows = stored(
         rows.select("row", "place", "text")
         .join(spans, "row")
-        .mapInArrow(span_windows, "row long, place long, at int, window long"),
+        .mapInArrow(span_windows, "row long, place long, at int, window long, check int"),
         "substrings",
     )
-    firsts = windows.groupBy("window").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last")
+    same_window = ["window", "check"]
+    firsts = windows.groupBy(*same_window).agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last")
     # Stored, so that the join below reads two plain tables and can split a very common window.
-    firsts = stored(firsts.select("window", "first"), "substrings")
+    firsts = stored(firsts.select(*same_window, "first"), "substrings")
     repeats = (
-        windows.join(firsts, "window")
+        windows.join(firsts, same_window)
         .filter("first < place")
         .select("row", "at")
         .unionByName(copies.select("row", F.lit(-1).alias("at")))
