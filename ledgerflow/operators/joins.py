@@ -7,22 +7,28 @@ from pyspark.sql import functions as F
 
 from ledgerflow.session import checkpoint_root
 
-# Largest number of rows a checked side may have to be broadcast. A row of a
-# period table is a few dozen bytes, so this stays far below executor memory.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest size a checked side may have to be broadcast: every executor and the
+# driver hold a copy.
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
-def sized(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+def stored_bytes(df: DataFrame) -> int:
+    """About how much memory the rows take: their values written out, and 16 bytes a column."""
+    row = F.octet_length(F.to_json(F.struct("*"))) + 16 * len(df.columns)
+    return df.agg(F.sum(row.cast("bigint"))).first()[0] or 0
+
+
+def sized(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> tuple[DataFrame, bool]:
     """Materialize a small-side candidate and tell whether it may be broadcast.
 
     The frame is checkpointed to the shared checkpoint folder (which also
     cuts its lineage, so a lost executor does not recompute the scan that
-    produced it) and counted. Returns the checkpointed frame and whether it
-    holds at most ``max_rows`` rows.
+    produced it) and measured. Returns the checkpointed frame and whether it
+    takes at most ``max_bytes`` bytes.
     """
     checkpoint_root(df.sparkSession)
     frozen = df.checkpoint(eager=True)
-    return frozen, frozen.count() <= max_rows
+    return frozen, stored_bytes(frozen) <= max_bytes
 
 
 def join_checked(
@@ -30,12 +36,12 @@ def join_checked(
     small: DataFrame,
     on,
     how: str,
-    max_rows: int = BROADCAST_ROW_LIMIT,
+    max_bytes: int = BROADCAST_BYTE_LIMIT,
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` when its size allows.
 
-    Beyond ``max_rows`` the join is left to a shuffle join, where adaptive
+    Beyond ``max_bytes`` the join is left to a shuffle join, where adaptive
     execution splits skewed keys.
     """
-    frozen, small_enough = sized(small, max_rows)
+    frozen, small_enough = sized(small, max_bytes)
     return big.join(F.broadcast(frozen) if small_enough else frozen, on, how)

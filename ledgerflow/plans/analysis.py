@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.codes import CODE_LABELS
 from ledgerflow.operators.codes import code_book as book_of
+from ledgerflow.operators.dependencies import code_dependencies as dependencies_of
 from ledgerflow.operators.drivers import change_drivers
 from ledgerflow.operators.history import LINE_COLUMNS, known_totals, line_history
 from ledgerflow.operators.ledger import filter_entity, filter_years, latest_snapshot
 from ledgerflow.operators.patterns import amount_patterns as patterns_of
 from ledgerflow.plans.jobs import CURATED_SQL, ENTITY_ROWS_SQL, LATEST_SNAPSHOT_ROWS_SQL, distinct_curated_rows, staging_rows
-from ledgerflow.schemas import AMOUNT_COLUMNS, CURATED_YEARS, LINE_LABEL_COLUMNS
+from ledgerflow.schemas import AMOUNT_COLUMNS, CURATED_YEARS, DROPPED_COLUMNS, LINE_LABEL_COLUMNS
 from ledgerflow.session import run_folder
 
 VALID_MONTH = "mes BETWEEN 1 AND 12"
@@ -54,6 +55,17 @@ def code_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def code_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which labels of the curated ledger still tell each code that curation drops.
+
+    A code that no label determines is lost for good: lines that differ only in
+    it become duplicates. Judged on the ministry's rows in all reports of the
+    curated years.
+    """
+    rows = filter_entity(filter_years(staging_rows(spark, data_dir), CURATED_YEARS))
+    return dependencies_of(rows, [c for c in DROPPED_COLUMNS if c in CODE_LABELS], LINE_LABEL_COLUMNS)
+
+
 def execution_change_drivers(spark: SparkSession, data_dir: str, min_share: float = 0.1) -> DataFrame:
     """The units, programmes and object groups behind each month's change in executed spending."""
     found = change_drivers(distinct_curated_rows(spark, data_dir).where(VALID_MONTH), min_share=min_share)

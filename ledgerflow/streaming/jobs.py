@@ -139,21 +139,35 @@ def latest_snapshot_stream(spark: SparkSession, rows: DataFrame, out: str) -> No
 
     Batch ``v`` rewrites only the periods it touches: their new rows are
     ``latest_snapshot(current rows of those periods ∪ batch rows)``, written
-    under ``batch_id=v``. A newer cut-off replaces its period's rows, an older
+    under ``anio=<Y>/mes=<M>/batch_id=v``, so a batch reads the folders of its
+    own periods only. A newer cut-off replaces its period's rows, an older
     one changes nothing, ties add rows; other periods are left as they are.
     A replayed batch reads only versions older than itself, so it rewrites
     the same rows.
     """
-    _init(spark, f"{out}/state", STAGING_SCHEMA)
+    keys = ("anio", "mes", "batch_id")
+    spark.createDataFrame([], T.StructType([*STAGING_SCHEMA, T.StructField("batch_id", T.LongType())])).write.mode(
+        "ignore"
+    ).partitionBy(*keys).parquet(f"{out}/state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         entity = filter_entity(batch.select(*STAGING_COLUMNS)).where(
             F.col("anio").isNotNull() & F.col("mes").isNotNull() & F.col("fechaCorte").isNotNull()
         )
-        touched = entity.select("anio", "mes").distinct()
-        earlier = _read(spark, f"{out}/state", STAGING_SCHEMA).where(F.col("batch_id") < batch_id)
-        previous = current_periods(earlier.join(touched, ["anio", "mes"], "left_semi")).select(*STAGING_COLUMNS)
-        _write_batch(latest_snapshot(previous.unionByName(entity)), f"{out}/state", batch_id)
+        # The periods of one batch: a short list of months.
+        period = F.col("anio") * 100 + F.col("mes")
+        touched = [r[0] for r in entity.select(period).distinct().collect()]
+        earlier = _read(spark, f"{out}/state", STAGING_SCHEMA).where(period.isin(touched) & (F.col("batch_id") < batch_id))
+        previous = current_periods(earlier).select(*STAGING_COLUMNS)
+        (
+            latest_snapshot(previous.unionByName(entity))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .hint("rebalance", "anio", "mes")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*keys)
+            .parquet(f"{out}/state")
+        )
 
     run_to_end(rows, handle, f"{out}/_checkpoint")
 
