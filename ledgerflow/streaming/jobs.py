@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators.currency import calendar_months, filter_valid_quotes, monthly_average
-from ledgerflow.operators.ledger import filter_entity, latest_snapshot
+from ledgerflow.operators.ledger import filter_entity, latest_snapshot, row_digest
 from ledgerflow.plans.ingest import load_by_name, not_fetched_ok
 from ledgerflow.plans.manifest import build_manifest
 from ledgerflow.plans.rates import latest_quote_pages, offered_days, quote_page_cells
@@ -79,34 +79,51 @@ def incremental_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- staging
 
 
-def duplicate_audit_stream(spark: SparkSession, rows: DataFrame, out: str) -> None:
-    """Keep per-year row counts and the distinct rows seen so far.
+# Rows that one task of the duplicate audit compares: some 100 MB in memory.
+AUDIT_ROWS_PER_TASK = 200_000
+
+_DISTINCT_SCHEMA = T.StructType([T.StructField("anio", T.IntegerType()), T.StructField("row_digest", T.BinaryType())])
+
 
-    Distinct rows are stored as ``distinct/anio=<Y>/batch_id=<N>``, so a
-    batch compares its rows only with the stored rows of the years it holds
-    (directory pruning), and a replayed batch replaces exactly its own
-    partitions (dynamic partition overwrite).
+def duplicate_audit_stream(spark: SparkSession, rows: DataFrame, out: str) -> None:
+    """Keep per-year row counts and the digest of every distinct row seen so far.
+
+    Rows are compared by :func:`row_digest`, so that a task holds 32 bytes a
+    row instead of its 52 columns, and the number of tasks follows the number
+    of rows, so that larger batches need no more memory. The digests are stored as
+    ``distinct/anio=<Y>/batch_id=<N>``, so a batch compares its rows only
+    with those of the years it holds (directory pruning), and a replayed
+    batch replaces exactly its own partitions (dynamic partition overwrite).
     """
-    spark.createDataFrame([], T.StructType(list(STAGING_SCHEMA) + [T.StructField("batch_id", T.LongType())])).write.mode(
+    spark.createDataFrame([], T.StructType([*_DISTINCT_SCHEMA, T.StructField("batch_id", T.LongType())])).write.mode(
         "ignore"
     ).partitionBy("anio", "batch_id").parquet(f"{out}/distinct")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows_now = batch.select(*STAGING_COLUMNS).distinct()
-        # The years of one batch: a short list of integers.
-        years = [r["anio"] for r in rows_now.select("anio").distinct().collect()]
-        seen = _read(spark, f"{out}/distinct", STAGING_SCHEMA).where(
-            F.col("anio").isin(years) & (F.col("batch_id") < batch_id)
+        counts = batch.groupBy("anio").agg(F.count(F.lit(1)).alias("n_rows"))
+        _write_batch(counts, f"{out}/counts", batch_id)
+        # The years of one batch and their row counts: a short list of integers.
+        n_rows = dict(spark.read.parquet(f"{out}/counts/batch_id={batch_id}").select("anio", "n_rows").collect())
+        seen = _read(spark, f"{out}/distinct", _DISTINCT_SCHEMA).where(
+            F.col("anio").isin(list(n_rows)) & (F.col("batch_id") < batch_id)
+        )
+        tasks = (sum(n_rows.values()) + seen.count()) // AUDIT_ROWS_PER_TASK + 1
+        rows_now = batch.select(
+            "anio", row_digest(batch, STAGING_COLUMNS).alias("row_digest"), F.lit(batch_id).cast("bigint").alias("batch_id")
+        )
+        first_seen = (
+            rows_now.unionByName(seen)
+            .repartition(tasks, "anio", "row_digest")
+            .groupBy("anio", "row_digest")
+            .agg(F.min("batch_id").alias("batch_id"))
         )
-        fresh = rows_now.subtract(seen.select(*STAGING_COLUMNS)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         (
-            fresh.write.mode("overwrite")
+            first_seen.where(F.col("batch_id") == batch_id)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("anio", "batch_id")
             .parquet(f"{out}/distinct")
         )
-        counts = batch.groupBy("anio").agg(F.count(F.lit(1)).alias("n_rows"))
-        _write_batch(counts, f"{out}/counts", batch_id)
 
     run_to_end(rows, handle, f"{out}/_checkpoint")
 
@@ -116,7 +133,7 @@ def streaming_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_duplicate_audit")
     duplicate_audit_stream(spark, stream_table(spark, data_dir, "budget_lines").select(*STAGING_COLUMNS), out)
     counts = spark.read.parquet(f"{out}/counts").groupBy("anio").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
-    distinct = _read(spark, f"{out}/distinct", STAGING_SCHEMA).groupBy("anio").agg(
+    distinct = _read(spark, f"{out}/distinct", _DISTINCT_SCHEMA).groupBy("anio").agg(
         F.count(F.lit(1)).alias("n_distinct")
     )
     return counts.join(distinct, "anio", "left").select(
