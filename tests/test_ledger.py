@@ -1,13 +1,14 @@
 """Golden cases for the latest-report selection, the duplicate audit and the conversion."""
 
 import datetime as dt
+import itertools
 
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from ledgerflow.operators.currency import collapse_rates, complete_months, convert_currency, monthly_average
-from ledgerflow.operators.ledger import distinct_rows, latest_snapshot, redundant_duplicates, stale_rows
+from ledgerflow.operators.ledger import distinct_rows, latest_snapshot, redundant_duplicates, row_digest, stale_rows
 
 D = dt.date
 
@@ -90,3 +91,11 @@ def test_monthly_average_and_complete_months(spark):
     assert len(rates) == 12
     assert rates[0].compra == 6050.0
     assert all(r.compra is None for r in rates[1:])
+
+
+def test_row_digest_tells_exactly_the_different_rows_apart(spark):
+    texts = [None, "", ",", "a", "A", "a ", "á", "a\u0301", "1:a", "a,1:a", "0:", "1"]
+    rows = [(a, n, b) for a, n, b in itertools.product(texts, [None, 0, 1, -1], texts)]
+    df = spark.createDataFrame(rows + rows[::3], "a string, n int, b string")
+    digests = df.select("*", row_digest(df).alias("d")).distinct()
+    assert digests.count() == digests.select("d").distinct().count() == len(rows)

@@ -136,3 +136,23 @@ def test_duplicate_audit_stream_across_batches(spark, data_root, tmp_path):
     want_distinct = {r.anio: r.n for r in staging.distinct().groupBy("anio").agg(F.count("*").alias("n")).collect()}
     assert counts == want_rows
     assert distinct == want_distinct
+
+
+def test_duplicate_audit_bounds_the_rows_of_a_task(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.schemas import STAGING_SCHEMA
+
+    monkeypatch.setattr(stream_jobs, "AUDIT_ROWS_PER_TASK", 500)
+    values = {"anio": F.lit(2024), "montoPagado": F.col("id") % 3000}
+    lines = spark.range(4000).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA])
+    lines.write.parquet(str(tmp_path / "budget_lines.parquet"))
+    stream = spark.readStream.schema(STAGING_SCHEMA).parquet(str(tmp_path / "budget_lines.parquet"))
+    out = str(tmp_path / "out")
+    stream_jobs.duplicate_audit_stream(spark, stream, out)
+    # Every task writes one file for the year, so a file's rows are those that one task held.
+    distinct = spark.read.parquet(f"{out}/distinct")
+    held = [r["count"] for r in distinct.groupBy(F.input_file_name()).count().collect()]
+    assert sum(held) == 3000
+    assert max(held) <= 500
+    assert set(distinct.columns) == {"anio", "row_digest", "batch_id"}
